@@ -1,0 +1,53 @@
+"""A table that is replaced version by version, for merging micro-batches into it.
+
+Each version is a complete Parquet copy written under ``data/v=<n>``; it becomes visible only when
+its commit marker ``_commits/version=<n>`` is written, after the data. Readers take the highest
+committed version, so a stopped write never shows a partial merge. Writing version ``n`` again
+(a micro-batch replayed after a failure) rewrites the same uncommitted folder, and a version that
+is already committed is never rewritten, so replays are idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    """A Parquet table under ``path`` whose current contents are its highest committed version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _data(self, version: int) -> str:
+        return f"{self.path}/data/v={version:020d}"
+
+    def current_version(self) -> int | None:
+        """The highest committed version, or None before the first commit."""
+        try:
+            commits = self.spark.read.json(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+        if "version" not in commits.columns:
+            return None
+        row = commits.agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table at ``version`` (default: the current one), or None when nothing is committed."""
+        version = self.current_version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(self._data(version))
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` and commit it; False when that version was committed before."""
+        current = self.current_version()
+        if current is not None and version <= current:
+            return False
+        df.write.mode("overwrite").parquet(self._data(version))
+        marker = self.spark.createDataFrame([(version,)], "committed long")
+        marker.write.mode("overwrite").json(f"{self.path}/_commits/version={version}")
+        return True
