@@ -60,10 +60,13 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     partially before the shuffle and a hot key costs one small partial per task. Rows tied on every
     ordering column must be identical for the choice to be deterministic.
     """
-    value = F.struct(*[col(c) for c in df.columns])
+    rest = [c for c in df.columns if c not in keys]
+    value = F.struct(*[col(c) for c in rest])
     ordering = F.struct(*[col(c) for c in order])
-    picked = df.groupBy(*[col(k).alias(k) for k in keys]).agg(F.max_by(value, ordering).alias("_row"))
-    return picked.select(*[F.col("_row").getField(c).alias(c) for c in df.columns])
+    picked = df.groupBy(*[col(k) for k in keys]).agg(F.max_by(value, ordering).alias("_row"))
+    # Keys come straight from the grouping, so the result keeps the aggregate's partitioning by
+    # key and a later join or aggregation on the key needs no further shuffle.
+    return picked.select(*[col(c) if c in keys else F.col("_row").getField(c).alias(c) for c in df.columns])
 
 
 def top_per_key_window(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

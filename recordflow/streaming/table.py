@@ -1,17 +1,18 @@
 """A table that is replaced version by version, for merging micro-batches into it.
 
 Each version is a complete Parquet copy written under ``data/v=<n>``; it becomes visible only when
-its commit marker ``_commits/version=<n>`` is written, after the data. Readers take the highest
-committed version, so a stopped write never shows a partial merge. Writing version ``n`` again
-(a micro-batch replayed after a failure) rewrites the same uncommitted folder, and a version that
-is already committed is never rewritten, so replays are idempotent.
+its commit marker ``_commits/<n>`` is created, after the data. Readers take the highest committed
+version, so a stopped write never shows a partial merge. Writing version ``n`` again (a
+micro-batch replayed after a failure) rewrites the same uncommitted folder, and a version that is
+already committed is never rewritten, so replays are idempotent. Markers are checked through the
+file system, not with Spark jobs, so a micro-batch pays no extra job to find the current version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from recordflow.storage import list_names, write_marker
 
 
 class VersionedTable:
@@ -26,14 +27,8 @@ class VersionedTable:
 
     def current_version(self) -> int | None:
         """The highest committed version, or None before the first commit."""
-        try:
-            commits = self.spark.read.json(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
-        if "version" not in commits.columns:
-            return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        versions = [int(n) for n in list_names(self.spark, f"{self.path}/_commits") if n.isdigit()]
+        return max(versions) if versions else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The table at ``version`` (default: the current one), or None when nothing is committed."""
@@ -48,6 +43,5 @@ class VersionedTable:
         if current is not None and version <= current:
             return False
         df.write.mode("overwrite").parquet(self._data(version))
-        marker = self.spark.createDataFrame([(version,)], "committed long")
-        marker.write.mode("overwrite").json(f"{self.path}/_commits/version={version}")
+        write_marker(self.spark, f"{self.path}/_commits/{version:020d}")
         return True
