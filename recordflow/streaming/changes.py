@@ -9,11 +9,15 @@ incremental batch job is run again and again over a growing input.
   are kept in the state store; a ``horizon`` bounds that state when copies are known to arrive
   within it).
 * ``latest_stream``: the newest change per name, kept by a streaming aggregation whose state holds
-  one row per name; each micro-batch's updated names are merged into a versioned table.
+  one row per name; each micro-batch's updated names are appended to a merge-on-read table.
 * ``upsert_stream``: each micro-batch of changes merged into the roster table, a change applied
   only when newer than every change already applied to its name.
 * ``hourly_counts_stream``: distinct changes per event-time hour and operation, with a watermark
-  that admits changes up to the stated lateness; counts are merged into a table as windows update.
+  that admits changes up to the stated lateness; updated counts are appended as windows change.
+
+The tables are :class:`~recordflow.streaming.logtable.MergeOnReadTable`: a micro-batch writes only
+its own rows, and readers fold the log into the last compacted state, so the cost of a batch does
+not grow with the table.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.aggregates import latest_per_key
 from recordflow.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_ROSTER_COLUMNS
-from recordflow.streaming.table import VersionedTable
+from recordflow.streaming.logtable import EPOCH, MergeOnReadTable
 
 # Columns that record, per name, the change last applied to it.
 APPLIED_AT = "_applied_at"
@@ -67,16 +71,16 @@ def dedup_stream(
     return _run(changes.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint_dir, available_now)
 
 
-def merge_newest(current: DataFrame, updates: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """``current`` with each key of ``updates`` replaced by its update row when that row is newer
-    (by ``order``, compared left to right) than the current one."""
-    newest = latest_per_key(updates, [key], order)
-    cur_order = F.struct(*[F.col(f"c.{c}") for c in order])
-    upd_order = F.struct(*[F.col(f"u.{c}") for c in order])
-    joined = newest.alias("u").join(current.alias("c"), F.col(f"u.{key}") == F.col(f"c.{key}"), "left")
-    winners = joined.filter(F.col(f"c.{key}").isNull() | (upd_order > cur_order)).select("u.*")
-    kept = current.join(winners.select(key), key, "left_anti")
-    return kept.unionByName(winners)
+def _newest_per_name(state: DataFrame | None, pending: DataFrame) -> DataFrame:
+    rows = pending.select(*CHANGE_COLUMNS)
+    if state is not None:
+        rows = state.select(*CHANGE_COLUMNS).unionByName(rows)
+    return latest_per_key(rows, ["Name"], ["changed_at", "change_id"])
+
+
+def latest_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> MergeOnReadTable:
+    """The newest-change-per-name table under ``table_dir``."""
+    return MergeOnReadTable(spark, table_dir, CHANGE_SCHEMA, _newest_per_name, compact_every=compact_every)
 
 
 def latest_stream(
@@ -86,29 +90,25 @@ def latest_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 8,
 ) -> StreamingQuery:
     """Keep the newest change per name (greatest ``changed_at``, then ``change_id``) in a table.
 
     The streaming aggregation's state holds one row per name, so a late change older than the
-    kept one never replaces it; each micro-batch's updated names are merged into the table."""
+    kept one never replaces it; each micro-batch appends only its updated names to the table."""
     changes = read_change_stream(spark, source_dir, max_files_per_trigger)
     picked = changes.groupBy("Name").agg(
         F.max_by(F.struct(*CHANGE_COLUMNS), F.struct("changed_at", "change_id")).alias("_row")
     )
     updates = picked.select(*[F.col("_row").getField(c).alias(c) for c in CHANGE_COLUMNS])
-    table = VersionedTable(spark, table_dir)
-
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        current = table.read()
-        merged = batch if current is None else merge_newest(current, batch, "Name", ["changed_at", "change_id"])
-        table.commit(merged, epoch)
-
-    return _run(updates.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint_dir, available_now)
+    table = latest_table(spark, table_dir, compact_every)
+    return _run(updates.writeStream.outputMode("update").foreachBatch(lambda b, e: table.append(b, e)), checkpoint_dir, available_now)
 
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current newest-change-per-name table."""
-    return VersionedTable(spark, table_dir).read().select(*CHANGE_COLUMNS)
+    current = latest_table(spark, table_dir).read()
+    return current.select(*CHANGE_COLUMNS) if current is not None else spark.createDataFrame([], CHANGE_SCHEMA)
 
 
 def roster_state(base: DataFrame) -> DataFrame:
@@ -147,6 +147,12 @@ def apply_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(new_rows)
 
 
+def roster_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> MergeOnReadTable:
+    """The roster table under ``table_dir``: a state of rows with their last applied change, and
+    a log of the change batches applied since."""
+    return MergeOnReadTable(spark, table_dir, CHANGE_SCHEMA, apply_batch, compact_every=compact_every)
+
+
 def upsert_stream(
     spark: SparkSession,
     base: DataFrame,
@@ -155,28 +161,40 @@ def upsert_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 8,
 ) -> StreamingQuery:
     """Merge every micro-batch of changes into the roster table, starting from ``base``.
 
-    The first batch starts from the distinct base rows. A replayed micro-batch rewrites only its
-    own uncommitted version, so restarts never apply a change twice."""
+    On the first run the distinct base rows become the table's first state. Each micro-batch then
+    appends its changes to the table's log; readers and compactions apply them in epoch order with
+    :func:`apply_batch`, so a change counts only when newer than every change already applied to
+    its name, and a replayed micro-batch is never applied twice."""
+    table = roster_table(spark, table_dir, compact_every)
+    if table.states.current_version() is None:
+        table.states.commit(roster_state(base), 0)
     changes = read_change_stream(spark, source_dir, max_files_per_trigger)
-    table = VersionedTable(spark, table_dir)
-
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        current = table.read()
-        state = roster_state(base) if current is None else current
-        table.commit(apply_batch(state, batch), epoch)
-
-    return _run(changes.writeStream.foreachBatch(merge_batch), checkpoint_dir, available_now)
+    return _run(changes.writeStream.foreachBatch(lambda b, e: table.append(b, e)), checkpoint_dir, available_now)
 
 
 def read_roster_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current roster: rows of the roster table that are not tombstones."""
-    state = VersionedTable(spark, table_dir).read()
+    state = roster_table(spark, table_dir).read()
     return state.filter(~F.col(DELETED)).select(*RAW_ROSTER_COLUMNS)
 
 
+HOURLY_SCHEMA = "window_start TIMESTAMP, op STRING, n BIGINT"
+
+
+def _newest_counts(state: DataFrame | None, pending: DataFrame) -> DataFrame:
+    rows = pending if state is None else state.unionByName(pending)
+    return latest_per_key(rows, ["window_start", "op"], [EPOCH])
+
+
+def hourly_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> MergeOnReadTable:
+    """The per-hour counts table: each window's count from the latest epoch that updated it."""
+    return MergeOnReadTable(spark, table_dir, HOURLY_SCHEMA, _newest_counts, compact_every=compact_every)
+
+
 def hourly_counts_stream(
     spark: SparkSession,
     source_dir: str,
@@ -185,40 +203,31 @@ def hourly_counts_stream(
     lateness: str = "21 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 8,
 ) -> StreamingQuery:
     """Distinct changes per UTC event hour and operation.
 
     Copies are dropped by change id; windows and seen ids stay in state until the watermark,
     ``lateness`` behind the newest event time, passes them, so every change arriving at most that
-    late is counted. Updated window counts are merged into the table by (window, operation)."""
+    late is counted. Each micro-batch appends its updated window counts to the table."""
     changes = read_change_stream(spark, source_dir, max_files_per_trigger).withWatermark("changed_at", lateness)
     distinct = changes.dropDuplicates(["change_id", "changed_at"])
     counts = distinct.groupBy(F.window("changed_at", "1 hour"), "op").agg(F.count(F.lit(1)).alias("n"))
     updates = counts.select(F.col("window.start").alias("window_start"), "op", "n")
-    table = VersionedTable(spark, table_dir)
-
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        keyed = batch.withColumn("_key", F.struct("window_start", "op"))
-        current = table.read()
-        if current is None:
-            merged = keyed
-        else:
-            merged = current.join(keyed.select("_key"), "_key", "left_anti").unionByName(keyed)
-        table.commit(merged, epoch)
-
-    return _run(updates.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint_dir, available_now)
+    table = hourly_table(spark, table_dir, compact_every)
+    return _run(updates.writeStream.outputMode("update").foreachBatch(lambda b, e: table.append(b, e)), checkpoint_dir, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current per-hour counts."""
-    return VersionedTable(spark, table_dir).read().select("window_start", "op", "n")
+    current = hourly_table(spark, table_dir).read()
+    return current.select("window_start", "op", "n") if current is not None else spark.createDataFrame([], HOURLY_SCHEMA)
 
 
 __all__ = [
     "dedup_stream",
     "hourly_counts_stream",
     "latest_stream",
-    "merge_newest",
     "read_hourly_counts",
     "read_latest_table",
     "read_roster_table",

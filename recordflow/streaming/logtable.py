@@ -1,0 +1,88 @@
+"""A table kept as a compacted state plus a log of appended micro-batches (merge on read).
+
+Each micro-batch only appends its own rows to the log, under ``log/epoch=<n>``, and then creates
+the epoch's commit marker, so a batch costs what the batch holds, however large the table grows.
+Readers fold the committed epochs that are not yet compacted into the last compacted state with
+the table's ``merge`` function. Every ``compact_every`` epochs the log is folded into a new state
+version (a :class:`VersionedTable` version numbered by the first epoch it does not contain), so
+reads never have to fold more than that many epochs.
+
+Replays are idempotent: an epoch whose marker exists is skipped, an uncommitted epoch folder is
+overwritten, and a compaction that was interrupted is simply done again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recordflow.schema import as_struct
+from recordflow.storage import list_names, write_marker
+from recordflow.streaming.table import VersionedTable
+
+EPOCH = "_epoch"
+
+
+class MergeOnReadTable:
+    """``merge(state_or_None, pending)`` returns the new state; ``pending`` carries ``_epoch``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        log_schema,
+        merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+        initial: Callable[[], DataFrame] | None = None,
+        compact_every: int = 8,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log_schema = T.StructType(as_struct(log_schema).fields + [T.StructField(EPOCH, T.LongType())])
+        self.merge = merge
+        self.initial = initial
+        self.compact_every = compact_every
+        self.states = VersionedTable(spark, f"{self.path}/state")
+
+    def committed_epochs(self) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/log/_commits") if n.isdigit())
+
+    def append(self, batch: DataFrame, epoch: int) -> None:
+        """Append one micro-batch as epoch ``epoch`` (skipped when already committed)."""
+        if epoch not in self.committed_epochs():
+            rows = batch.withColumn(EPOCH, F.lit(epoch).cast("long")).select(*self.log_schema.names)
+            rows.write.mode("overwrite").parquet(f"{self.path}/log/epoch={epoch}")
+            write_marker(self.spark, f"{self.path}/log/_commits/{epoch}")
+        if (epoch + 1) % self.compact_every == 0:
+            self.compact(upto=epoch + 1)
+
+    def _state(self) -> tuple[DataFrame | None, int]:
+        version = self.states.current_version()
+        if version is not None:
+            return self.states.read(version), version
+        return (self.initial() if self.initial else None), 0
+
+    def _pending(self, since: int, upto: int | None = None) -> DataFrame | None:
+        epochs = [e for e in self.committed_epochs() if e >= since and (upto is None or e < upto)]
+        if not epochs:
+            return None
+        paths = [f"{self.path}/log/epoch={e}" for e in epochs]
+        return self.spark.read.schema(self.log_schema).parquet(*paths)
+
+    def read(self) -> DataFrame | None:
+        """The current table: the compacted state with every later committed epoch folded in."""
+        state, version = self._state()
+        pending = self._pending(version)
+        return state if pending is None else self.merge(state, pending)
+
+    def compact(self, upto: int) -> None:
+        """Fold the committed epochs below ``upto`` into a new state version."""
+        state, version = self._state()
+        if upto <= version:
+            return
+        pending = self._pending(version, upto)
+        if pending is None:
+            return
+        self.states.commit(self.merge(state, pending), upto)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 
 from recordflow.schema import CHANGE_SCHEMA, RAW_ROSTER_SCHEMA
 from recordflow.streaming import changes as streams
@@ -52,13 +54,16 @@ def test_dedup_stream_across_runs(spark, tmp_path):
     assert ids == [1, 2, 3, 4, 5, 6, 7]
 
 
-def test_upsert_and_latest_streams(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
+def test_upsert_and_latest_streams(spark, tmp_path, compact_every):
     src = str(tmp_path / "in")
     base = spark.createDataFrame(BASE, RAW_ROSTER_SCHEMA)
     for i in range(3):
         _arrive(spark, src, i)
-        streams.upsert_stream(spark, base, src, str(tmp_path / "roster"), str(tmp_path / "ck1"), max_files_per_trigger=1)
-        streams.latest_stream(spark, src, str(tmp_path / "latest"), str(tmp_path / "ck2"))
+        streams.upsert_stream(
+            spark, base, src, str(tmp_path / "roster"), str(tmp_path / "ck1"), max_files_per_trigger=1, compact_every=compact_every
+        )
+        streams.latest_stream(spark, src, str(tmp_path / "latest"), str(tmp_path / "ck2"), compact_every=compact_every)
     rows = sorted((tuple(r) for r in streams.read_roster_table(spark, str(tmp_path / "roster")).collect()), key=repr)
     assert rows == sorted(
         [
@@ -73,17 +78,34 @@ def test_upsert_and_latest_streams(spark, tmp_path):
     assert latest == {"Omni": 3, "Thul": 4, "Newbie": 6}
 
 
-def test_hourly_counts_count_late_changes_once(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 8])
+def test_hourly_counts_count_late_changes_once(spark, tmp_path, compact_every):
     src = str(tmp_path / "in")
     for i in range(3):
         _arrive(spark, src, i)
-        streams.hourly_counts_stream(spark, src, str(tmp_path / "t"), str(tmp_path / "ck"), max_files_per_trigger=1)
+        streams.hourly_counts_stream(
+            spark, src, str(tmp_path / "t"), str(tmp_path / "ck"), max_files_per_trigger=1, compact_every=compact_every
+        )
     got = {(r["window_start"].astimezone(dt.timezone.utc), r["op"]): r["n"] for r in streams.read_hourly_counts(spark, str(tmp_path / "t")).collect()}
     expected = {(at(h), "upsert"): 1 for h in (0, 1, 5, 2, 7, 3)}
     expected[(at(6), "delete")] = 1
     assert got == expected
 
 
+def test_merge_on_read_table_replay_and_compaction(spark, tmp_path):
+    from recordflow.streaming.logtable import MergeOnReadTable
+
+    def keep_all(state, pending):
+        return pending if state is None else state.unionByName(pending)
+
+    table = MergeOnReadTable(spark, str(tmp_path / "m"), "id long", keep_all, compact_every=2)
+    for epoch in range(5):
+        table.append(spark.range(epoch * 10, epoch * 10 + 3), epoch)
+    table.append(spark.range(100, 200), 3)  # a replayed epoch is not appended again
+    assert table.states.current_version() == 4
+    assert sorted(r["id"] for r in table.read().collect()) == [e * 10 + i for e in range(5) for i in range(3)]
+
+
 def test_versioned_table_replay_is_idempotent(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     assert table.read() is None
