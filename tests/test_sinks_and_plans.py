@@ -3,7 +3,6 @@ built-in operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from recordflow.plans import changes, roster
 from recordflow.sources.csv import scan_csv
