@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import aggregates
+from recordflow.operators.ordered import next_within_key
 from recordflow.operators.sketches import frequent_items
 from recordflow.plans.tables import distinct_changes, read_table
 from recordflow.schema import CHANGE_COLUMNS, RAW_ROSTER_COLUMNS
@@ -115,6 +116,34 @@ def change_heavy_hitters_approx(spark: SparkSession, data_dir: str, support: flo
     return out.select("Name", "approx_changes", "share")
 
 
+HISTORY_SQL = "WITH " + DEDUP_SQL + """
+SELECT Name, change_id, op, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY Name ORDER BY changed_at, change_id) AS valid_to,
+       lead(change_id) OVER (PARTITION BY Name ORDER BY changed_at, change_id) IS NULL AS is_current,
+       AlternateForm, Combiner, allegiance, FirstApperanceSeason, FirstApperanceEpisode
+FROM changes"""
+
+
+def roster_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct change as a version of its name's record, valid from its event time until
+    the name's next change (``valid_to`` null and ``is_current`` true for the newest).
+
+    A type-2 history of the roster. The next change of a name is found without gathering the
+    name's changes in one task, so the name holding a tenth of the feed is spread like any other.
+    """
+    changes = distinct_changes(spark, data_dir)
+    linked = next_within_key(changes, ["Name"], ["changed_at", "change_id"], ["changed_at", "change_id"])
+    return linked.select(
+        "Name",
+        "change_id",
+        "op",
+        F.col("changed_at").alias("valid_from"),
+        F.col("next_changed_at").alias("valid_to"),
+        F.col("next_change_id").isNull().alias("is_current"),
+        *RAW_ROSTER_COLUMNS[1:],
+    )
+
+
 # ---------------------------------------------------------------- applying the feed
 
 MERGE_SQL = "WITH " + DEDUP_SQL + "," + LATEST_SQL + """

@@ -207,3 +207,23 @@ def test_route_outputs_overlap(spark):
         a, b = flow.branch_outputs(held, lambda d: d.filter("length(w) > 5"), [lambda d: d.filter("length(w) <= 5")])
         assert a.count() + b.count() == 3
     assert not df.is_cached
+
+
+def test_next_within_key_spreads_a_hot_key(spark):
+    from recordflow.operators.ordered import next_within_key
+
+    rnd = random.Random(11)
+    rows = [("hot", rnd.randrange(10**6), i) for i in range(3000)] + [
+        (f"k{rnd.randrange(50)}", rnd.randrange(10**6), 3000 + i) for i in range(1000)
+    ]
+    df = spark.createDataFrame(rows, "k string, t long, id long").repartition(5)
+    got = {r["id"]: (r["next_t"], r["next_id"]) for r in next_within_key(df, ["k"], ["t", "id"], ["t", "id"], partitions=12).collect()}
+    by_key = collections.defaultdict(list)
+    for k, t, i in rows:
+        by_key[k].append((t, i))
+    expected = {}
+    for items in by_key.values():
+        items.sort()
+        for (t, i), nxt in zip(items, items[1:] + [None]):
+            expected[i] = nxt if nxt is not None else (None, None)
+    assert got == expected
