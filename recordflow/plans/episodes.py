@@ -217,6 +217,28 @@ def first_appearance_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EPISODE_DEBUTS_SQL = _with_both("""
+SELECT g.season, g.episode, g.episode_overall, g.title, count(c.name) AS n_debuts
+FROM typed_guide g LEFT JOIN conformed c
+  ON c.firstApperanceSeason = g.season AND c.firstApperanceEpisode = g.episode
+GROUP BY ALL""")
+
+
+def episode_debut_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters debuting in each episode of the typed guide, zero for episodes with none.
+
+    Debuts are counted per (season, episode) first, with partial aggregation, so the guide is
+    joined to one small row per episode rather than to the roster."""
+    debuts = typed_roster(spark, data_dir).groupBy(
+        F.col("firstApperanceSeason").alias("season"), F.col("firstApperanceEpisode").alias("episode")
+    ).agg(F.count(F.lit(1)).alias("n_debuts"))
+    guide = typed_guide(spark, data_dir).select("season", "episode", "episode_overall", "title")
+    joined = guide.join(debuts, ["season", "episode"], "left")
+    return joined.select(
+        "season", "episode", "episode_overall", "title", F.coalesce("n_debuts", F.lit(0)).alias("n_debuts")
+    )
+
+
 # The literal episode lookup joined by the SQL job: (Season, Episode, EpisodeTitle).
 EPISODE_LOOKUP_ROWS = [(0, 1, "Opening Salvo"), (0, 2, "Second Strike"), (1, 1, "Pilot Night")]
 EPISODE_LOOKUP_SCHEMA = "Season INT, Episode INT, EpisodeTitle STRING"
