@@ -5,8 +5,9 @@ range-partitioned by (key, order) instead, so a hot key is spread over consecuti
 order, each holding a bounded slice. The next row within a partition's slice of a key comes from
 a window over (key, partition); for the last row of each slice, the first row of the key's next
 slice comes from a small table with one row per slice, whose window per key spans at most as many
-rows as there are partitions. The sliced rows are checkpointed to the shared folder once, since
-they are read twice and must be cut the same way both times.
+rows as there are partitions. A running maximum works the same way: a window within each slice,
+plus the maximum carried over from the key's earlier slices. The sliced rows are checkpointed to
+the shared folder once, since they are read twice and must be cut the same way both times.
 """
 
 from __future__ import annotations
@@ -18,6 +19,17 @@ from recordflow.schema import col
 from recordflow.storage import ensure_checkpoint_dir
 
 
+def _slices(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned by (keys, order) with their partition as ``_slice``, checkpointed."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample of the input, whose order after a shuffle is not fixed, so
+    # the slices are cut once and checkpointed: every later use, and any retried task, sees the
+    # same slice of every row.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *[col(k) for k in keys], *[col(o) for o in order])
+    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def next_within_key(
     df: DataFrame,
     keys: list[str],
@@ -32,15 +44,9 @@ def next_within_key(
     ``keys`` plus ``order`` must identify a row. ``partitions`` sets how many ranges the rows are
     cut into (default: the session's shuffle partitions).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [col(k) for k in keys]
     order_cols = [col(o) for o in order]
-    # Range bounds come from a sample of the input, whose order after a shuffle is not fixed, so
-    # the slices are cut once and checkpointed: both uses below, and any retried task, see the
-    # same slice of every row.
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(n, *key_cols, *order_cols).withColumn("_slice", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = _slices(df, keys, order, partitions)
     within = Window.partitionBy(*key_cols, F.col("_slice")).orderBy(*order_cols)
     nexts: list[Column] = [F.lead(col(c)).over(within).alias(prefix + c) for c in take]
     local = ranged.select("*", *nexts, F.lead(F.lit(1)).over(within).isNull().alias("_last"))
@@ -56,3 +62,37 @@ def next_within_key(
         for c in take
     ]
     return joined.select(*[col(c) for c in df.columns], *fixed)
+
+
+def prior_max_within_key(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: Column,
+    out: str = "prior_max",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over the rows of the same key that come strictly
+    before each row in ``order`` (null for a key's first row).
+
+    ``keys`` plus ``order`` must identify a row; ``value`` may be a struct, compared field by
+    field. Within a slice the running maximum is a window over (key, slice); each slice then adds
+    the maximum of the key's earlier slices, from a table of one row per slice.
+    """
+    key_cols = [col(k) for k in keys]
+    order_cols = [col(o) for o in order]
+    ranged = _slices(df.withColumn("_value", value), keys, order, partitions)
+    within = (
+        Window.partitionBy(*key_cols, F.col("_slice"))
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = ranged.withColumn("_local", F.max("_value").over(within))
+    per_slice = ranged.groupBy(*key_cols, "_slice").agg(F.max("_value").alias("_slice_max"))
+    earlier = Window.partitionBy(*key_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(*keys, "_slice", F.max("_slice_max").over(earlier).alias("_carry"))
+    joined = local.join(carried, [*keys, "_slice"], "left")
+    best = F.when(F.col("_carry").isNull(), F.col("_local")).when(F.col("_local").isNull(), F.col("_carry")).otherwise(
+        F.greatest("_local", "_carry")
+    )
+    return joined.select(*[col(c) for c in df.columns], best.alias(out))

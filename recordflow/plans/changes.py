@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import aggregates
-from recordflow.operators.ordered import next_within_key
+from recordflow.operators.ordered import next_within_key, prior_max_within_key
 from recordflow.operators.sketches import frequent_items
 from recordflow.plans.tables import distinct_changes, read_table
 from recordflow.schema import CHANGE_COLUMNS, RAW_ROSTER_COLUMNS
@@ -144,6 +144,40 @@ def roster_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SUPERSEDED_SQL = "WITH " + DEDUP_SQL + """,
+ranked AS (
+  SELECT *, max({'changed_at': changed_at, 'change_id': change_id})
+              OVER (PARTITION BY Name ORDER BY ingested_at, change_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+  FROM changes)
+SELECT change_id, Name, op, changed_at, ingested_at,
+       best.change_id AS superseded_by, best.changed_at AS superseded_by_changed_at
+FROM ranked WHERE best > {'changed_at': changed_at, 'change_id': change_id}"""
+
+
+def superseded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that never took effect when the feed is applied in arrival order: a newer change
+    of the same name (by event time, then id) had already arrived. Each comes with the newest
+    change that had arrived before it.
+
+    Arrival order is ``ingested_at``, then ``change_id``. The running newest change per name is
+    computed without gathering a name's changes in one task.
+    """
+    changes = distinct_changes(spark, data_dir).select("change_id", "Name", "op", "changed_at", "ingested_at")
+    ranked = prior_max_within_key(
+        changes, ["Name"], ["ingested_at", "change_id"], F.struct("changed_at", "change_id"), out="_best"
+    )
+    return ranked.filter(F.col("_best") > F.struct("changed_at", "change_id")).select(
+        "change_id",
+        "Name",
+        "op",
+        "changed_at",
+        "ingested_at",
+        F.col("_best.change_id").alias("superseded_by"),
+        F.col("_best.changed_at").alias("superseded_by_changed_at"),
+    )
+
+
 # ---------------------------------------------------------------- applying the feed
 
 MERGE_SQL = "WITH " + DEDUP_SQL + "," + LATEST_SQL + """

@@ -227,3 +227,18 @@ def test_next_within_key_spreads_a_hot_key(spark):
         for (t, i), nxt in zip(items, items[1:] + [None]):
             expected[i] = nxt if nxt is not None else (None, None)
     assert got == expected
+
+
+def test_prior_max_within_key_spreads_a_hot_key(spark):
+    from recordflow.operators.ordered import prior_max_within_key
+
+    rnd = random.Random(5)
+    rows = [("hot", i, rnd.randrange(1000)) for i in range(3000)] + [(f"k{rnd.randrange(40)}", 3000 + i, rnd.randrange(1000)) for i in range(800)]
+    df = spark.createDataFrame(rows, "k string, pos long, v long").repartition(4)
+    out = prior_max_within_key(df, ["k"], ["pos"], F.col("v"), partitions=10)
+    got = {r["pos"]: r["prior_max"] for r in out.collect()}
+    expected, best = {}, {}
+    for k, pos, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        expected[pos] = best.get(k)
+        best[k] = v if k not in best else max(best[k], v)
+    assert got == expected
