@@ -79,7 +79,13 @@ def conform(df: DataFrame, fields: list[Field], strict: bool = False, reason_col
     """
     require_columns(df, [f.source for f in fields])
     checked = df.withColumn(reason_col, first_failure(df, fields))
-    valid = F.col(reason_col).isNull()
+    # Validity as a plain conjunction of per-field checks, so Catalyst can push the null and range
+    # tests of good rows down to the scan; the reason column is only needed for the rejects.
+    valid = None
+    for field in fields:
+        c = col(field.source)
+        ok = (c.isNotNull() & _fits(df, field)) if field.required else (c.isNull() | _fits(df, field))
+        valid = ok if valid is None else valid & ok
     if strict:
         valid = F.when(
             valid, F.lit(True)
