@@ -109,12 +109,6 @@ CHARACTER_CONFORM = [
     for source, target, required in CHARACTER_FIELDS
 ]
 
-# The raw record read under its declared schema: same checks, names and values kept.
-RAW_CHARACTER_CONFORM = [
-    Field(source, source, "int" if "Apperance" in source else "string", required) for source, _, required in CHARACTER_FIELDS
-]
-
-
 def conform_roster(raw: DataFrame, strict: bool = False):
     """Raw roster records to typed character records; returns ``(typed, rejects)``."""
     return conform(raw, CHARACTER_CONFORM, strict=strict)

@@ -139,8 +139,10 @@ def udf_group_reduce(
 ) -> DataFrame:
     """Gather each key's records and reduce them, vectorised and safe for hot keys.
 
-    Records are shuffled to the task of their key (and of one of ``salt`` sub-groups, chosen by a
-    hash of the whole record, so a hot key is spread over ``salt`` tasks) and sorted by key there.
+    Records are shuffled to the task of their key (and of one of ``salt`` sub-groups, drawn at
+    random so that even a hot key made of identical records is spread over ``salt`` tasks) and
+    sorted by key there. Spark reruns the whole stage when a task of such a shuffle is retried, so
+    the draw never loses or repeats a record.
     ``reduce_fn`` gets batches of those records and returns partial results, one row per key of
     the batch; ``merge_fn`` combines the partials of one key, which may come from several batches
     and sub-groups, and must be associative and commutative. Both take and return pandas
@@ -149,7 +151,7 @@ def udf_group_reduce(
     out_schema = as_struct(schema)
     key_cols = [col(k) for k in keys]
     if salt > 1:
-        spread = F.pmod(F.hash(*[col(c) for c in df.columns]), F.lit(salt))
+        spread = (F.rand(seed=7) * F.lit(salt)).cast("int")
         gathered = df.repartition(*key_cols, spread).sortWithinPartitions(*key_cols)
     else:
         gathered = df.repartition(*key_cols).sortWithinPartitions(*key_cols)

@@ -75,11 +75,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """The whole UTC hour at or before a timestamp."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
-
-
 ACTIVITY_PER_DAY_SQL = "WITH " + DEDUP_SQL + """
 SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day, op, count(*) AS n FROM changes GROUP BY 1, 2"""
 
