@@ -52,12 +52,11 @@ def frequent_items(df: DataFrame, item: str, support: float, k: int = 2000, out_
     sketches = df.select(col(item)).mapInPandas(summarise, schema)
     merged = sketches.groupBy(col(item), F.col("_total")).agg(F.sum("_count").alias("_count"))
     # At most 1 / (support - 1/(k+1)) items can pass the threshold, fewer than k, so the top k
-    # merged counters hold every candidate.
-    top = merged.filter(~F.col("_total")).orderBy(F.desc("_count")).limit(k)
-    total = merged.filter(F.col("_total"))
-    both = top.unionByName(total)
+    # merged counters hold every candidate; the total row counts N, which no item exceeds, so it
+    # is always among the top k + 1 and one ordered limit yields both.
+    top = merged.orderBy(F.desc("_count"), F.desc("_total")).limit(k + 1)
     n_all = F.max(F.when(F.col("_total"), F.col("_count"))).over(Window.partitionBy())
-    ranked = both.withColumn("_n", n_all).filter(~F.col("_total"))
+    ranked = top.withColumn("_n", n_all).filter(~F.col("_total"))
     threshold = F.col("_n") * F.lit(support) - F.col("_n") / F.lit(k + 1)
     return ranked.filter(F.col("_count") >= threshold).select(
         col(item),
