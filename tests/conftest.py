@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the data folders, and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the data folders, and DuckDB over the same tables."""
 
 from __future__ import annotations
 
