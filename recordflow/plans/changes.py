@@ -173,6 +173,70 @@ def superseded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+TEAM_CHANGES_SQL = "WITH " + DEDUP_SQL + """,
+ch AS (SELECT Name, change_id, changed_at,
+              CASE WHEN op = 'upsert' AND Combiner IS NOT NULL AND Combiner <> '' THEN Combiner END AS team
+       FROM changes),
+seq AS (SELECT *, lag(team) OVER w AS prev_team, row_number() OVER w AS rn FROM ch
+        WINDOW w AS (PARTITION BY Name ORDER BY changed_at, change_id)),
+base AS (SELECT DISTINCT Name, Combiner AS team FROM roster
+         WHERE Name IS NOT NULL AND Combiner IS NOT NULL AND Combiner <> ''),
+events AS (
+  SELECT prev_team AS team, changed_at, 'leave' AS kind FROM seq
+  WHERE rn > 1 AND prev_team IS NOT NULL AND prev_team IS DISTINCT FROM team
+  UNION ALL
+  SELECT team, changed_at, 'join' FROM seq WHERE rn > 1 AND team IS NOT NULL AND team IS DISTINCT FROM prev_team
+  UNION ALL
+  SELECT b.team, s.changed_at, 'leave' FROM seq s JOIN base b ON s.Name = b.Name
+  WHERE s.rn = 1 AND b.team IS DISTINCT FROM s.team
+  UNION ALL
+  SELECT s.team, s.changed_at, 'join' FROM seq s
+  WHERE s.rn = 1 AND s.team IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM base b WHERE b.Name = s.Name AND b.team = s.team))
+SELECT team, CAST(timezone('UTC', changed_at) AS DATE) AS day,
+       count(*) FILTER (WHERE kind = 'join') AS n_joined, count(*) FILTER (WHERE kind = 'leave') AS n_left
+FROM events GROUP BY 1, 2"""
+
+
+def team_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members joining and leaving each team per UTC day, as the feed is applied in event order.
+
+    A change's team is its combiner when it is an upsert with a non-empty combiner, else none. A
+    change moves its name from the previous team (the team of the name's previous change, or for
+    its first change the non-empty combiners of its base roster rows) to its own: the previous
+    team counts a leave and the new one a join, on the UTC day of the change. Consecutive changes
+    of a name are paired without gathering the name's changes in one task.
+    """
+    team = F.when((F.col("op") == "upsert") & (F.col("Combiner") != ""), F.col("Combiner"))
+    changes = distinct_changes(spark, data_dir).select("Name", "change_id", "changed_at", team.alias("team"))
+    paired = next_within_key(changes, ["Name"], ["changed_at", "change_id"], ["changed_at", "team"])
+    moves = paired.filter(F.col("next_changed_at").isNotNull() & ~F.col("team").eqNullSafe(F.col("next_team")))
+    later = moves.select(F.col("team"), F.col("next_changed_at").alias("at"), F.lit("leave").alias("kind")).unionByName(
+        moves.select(F.col("next_team").alias("team"), F.col("next_changed_at").alias("at"), F.lit("join").alias("kind"))
+    )
+
+    firsts = changes.groupBy("Name").agg(F.min_by(F.struct("changed_at", "team"), F.struct("changed_at", "change_id")).alias("f"))
+    firsts = firsts.select("Name", F.col("f.changed_at").alias("at"), F.col("f.team").alias("team"))
+    base = (
+        read_table(spark, data_dir, "roster")
+        .filter(F.col("Name").isNotNull() & (F.col("Combiner") != ""))
+        .select("Name", F.col("Combiner").alias("base_team"))
+        .distinct()
+    )
+    left_base = firsts.join(base, "Name").filter(~F.col("base_team").eqNullSafe(F.col("team"))).select(
+        F.col("base_team").alias("team"), "at", F.lit("leave").alias("kind")
+    )
+    joined_first = firsts.filter(F.col("team").isNotNull()).join(
+        base, (firsts.Name == base.Name) & (firsts.team == base.base_team), "left_anti"
+    ).select("team", "at", F.lit("join").alias("kind"))
+
+    events = later.unionByName(left_base).unionByName(joined_first).filter(F.col("team").isNotNull())
+    return events.groupBy("team", utc_day(F.col("at")).alias("day")).agg(
+        F.count(F.when(F.col("kind") == "join", F.lit(1))).alias("n_joined"),
+        F.count(F.when(F.col("kind") == "leave", F.lit(1))).alias("n_left"),
+    )
+
+
 # ---------------------------------------------------------------- applying the feed
 
 MERGE_SQL = "WITH " + DEDUP_SQL + "," + LATEST_SQL + """
