@@ -487,8 +487,3 @@ def first_episode_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
         typed, ["allegiance_key"], "firstApperanceEpisode", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], accuracy=accuracy
     )
     return out.select("allegiance_key", "n", "q25", "q50", "q75")
-
-
-def conformed_and_rejects(spark: SparkSession, data_dir: str):
-    """Both outputs of conforming the roster, for jobs that need the quarantine too."""
-    return conform_roster(read_table(spark, data_dir, "roster"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.strings import normalize_key
+from recordflow.operators import flow
 from recordflow.plans.roster import CONFORMED_SQL
 from recordflow.plans.tables import read_table, typed_roster
 from recordflow.schema import CHARACTER_COLUMNS, RAW_ROSTER_COLUMNS
@@ -59,7 +60,7 @@ def roster_route_by_allegiance(spark: SparkSession, data_dir: str, out_dir: str
     folders read back with their tag."""
     path = out_dir or job_dir(spark, "roster_route_by_allegiance") + "/by_faction"
     typed = typed_roster(spark, data_dir)
-    sink_parquet(typed.withColumn("tag", faction_tag("allegiance")), path, partition_by="tag")
+    sink_parquet(flow.route_by_tag(typed, faction_tag("allegiance")), path, partition_by="tag")
     back = spark.read.schema(CHARACTER_DDL + ", tag STRING").parquet(path)
     return back.select("tag", *CHARACTER_COLUMNS)
 

@@ -48,12 +48,6 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, checked on the driver without running a Spark job."""
-    fs, p = _filesystem(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist), without a Spark job."""
     fs, p = _filesystem(spark, folder)

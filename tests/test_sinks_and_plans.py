@@ -44,9 +44,16 @@ def _plan(df) -> str:
 
 
 def test_filters_and_projection_reach_the_scan(spark, sf001):
-    plan = _plan(roster.named_character_card(spark, sf001))
-    assert "PushedFilters: [IsNotNull(Name), EqualTo(Name,Omnivrax)" in plan
-    assert "ReadSchema: struct<Name:string,AlternateForm:string,allegiance:string" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        scan = _plan(roster.named_character_card(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    for expected in ("EqualTo(Name,Omnivrax)", "IsNotNull(Name)", "IsNotNull(AlternateForm)", "IsNotNull(allegiance)"):
+        assert expected in pushed
+    assert "ReadSchema: struct<Name:string,AlternateForm:string,allegiance:string" in scan
+    assert "Combiner" not in scan.split("ReadSchema:", 1)[1]
 
 
 def test_builtin_jobs_run_no_python(spark, sf001):
