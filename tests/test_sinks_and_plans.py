@@ -64,8 +64,9 @@ def test_builtin_jobs_run_no_python(spark, sf001):
 
 def test_combine_ships_accumulators_not_rows(spark, sf001):
     plan = _plan(roster.combiner_mean_first_episode(spark, sf001))
-    # Partial accumulators are computed per task before the only shuffle.
-    assert plan.index("Exchange") < plan.index("MapInPandas") or plan.count("MapInPandas") == 2
+    # Read from the root down: the merge, then the only shuffle, then the per-task partials.
+    assert plan.count("Exchange") == 1 and plan.count("MapInPandas") == 2
+    assert plan.index("MapInPandas run") < plan.index("Exchange") < plan.index("MapInPandas partials")
 
 
 def test_latest_per_name_combines_before_shuffle(spark, sf001):
