@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators import aggregates
@@ -173,7 +173,7 @@ def superseded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-TEAM_CHANGES_SQL = "WITH " + DEDUP_SQL + """,
+TEAM_EVENTS_SQL = "WITH " + DEDUP_SQL + """,
 ch AS (SELECT Name, change_id, changed_at,
               CASE WHEN op = 'upsert' AND Combiner IS NOT NULL AND Combiner <> '' THEN Combiner END AS team
        FROM changes),
@@ -192,20 +192,41 @@ events AS (
   UNION ALL
   SELECT s.team, s.changed_at, 'join' FROM seq s
   WHERE s.rn = 1 AND s.team IS NOT NULL
-    AND NOT EXISTS (SELECT 1 FROM base b WHERE b.Name = s.Name AND b.team = s.team))
+    AND NOT EXISTS (SELECT 1 FROM base b WHERE b.Name = s.Name AND b.team = s.team))"""
+
+TEAM_CHANGES_SQL = TEAM_EVENTS_SQL + """
 SELECT team, CAST(timezone('UTC', changed_at) AS DATE) AS day,
        count(*) FILTER (WHERE kind = 'join') AS n_joined, count(*) FILTER (WHERE kind = 'leave') AS n_left
 FROM events GROUP BY 1, 2"""
 
+TEAM_SIZE_SQL = TEAM_EVENTS_SQL + """,
+daily AS (
+  SELECT team, CAST(timezone('UTC', changed_at) AS DATE) AS day,
+         count(*) FILTER (WHERE kind = 'join') - count(*) FILTER (WHERE kind = 'leave') AS delta
+  FROM events GROUP BY 1, 2),
+start AS (SELECT team, count(*) AS n FROM base GROUP BY 1)
+SELECT d.team, d.day,
+       CAST(coalesce(s.n, 0) + sum(d.delta) OVER (PARTITION BY d.team ORDER BY d.day
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS members
+FROM daily d LEFT JOIN start s USING (team)"""
 
-def team_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members joining and leaving each team per UTC day, as the feed is applied in event order.
+
+def _base_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (name, team) pairs of the base roster, teams being non-empty combiners."""
+    raw = read_table(spark, data_dir, "roster")
+    return raw.filter(F.col("Name").isNotNull() & (F.col("Combiner") != "")).select(
+        "Name", F.col("Combiner").alias("base_team")
+    ).distinct()
+
+
+def membership_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per team join or leave (``team``, ``at``, ``kind``) as the feed is applied in
+    event order, starting from the base roster's teams.
 
     A change's team is its combiner when it is an upsert with a non-empty combiner, else none. A
     change moves its name from the previous team (the team of the name's previous change, or for
-    its first change the non-empty combiners of its base roster rows) to its own: the previous
-    team counts a leave and the new one a join, on the UTC day of the change. Consecutive changes
-    of a name are paired without gathering the name's changes in one task.
+    its first change the non-empty combiners of its base roster rows) to its own. Consecutive
+    changes of a name are paired without gathering the name's changes in one task.
     """
     team = F.when((F.col("op") == "upsert") & (F.col("Combiner") != ""), F.col("Combiner"))
     changes = distinct_changes(spark, data_dir).select("Name", "change_id", "changed_at", team.alias("team"))
@@ -217,26 +238,44 @@ def team_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     firsts = changes.groupBy("Name").agg(F.min_by(F.struct("changed_at", "team"), F.struct("changed_at", "change_id")).alias("f"))
     firsts = firsts.select("Name", F.col("f.changed_at").alias("at"), F.col("f.team").alias("team"))
-    base = (
-        read_table(spark, data_dir, "roster")
-        .filter(F.col("Name").isNotNull() & (F.col("Combiner") != ""))
-        .select("Name", F.col("Combiner").alias("base_team"))
-        .distinct()
-    )
+    base = _base_teams(spark, data_dir)
     left_base = firsts.join(base, "Name").filter(~F.col("base_team").eqNullSafe(F.col("team"))).select(
         F.col("base_team").alias("team"), "at", F.lit("leave").alias("kind")
     )
     joined_first = firsts.filter(F.col("team").isNotNull()).join(
         base, (firsts.Name == base.Name) & (firsts.team == base.base_team), "left_anti"
     ).select("team", "at", F.lit("join").alias("kind"))
+    return later.unionByName(left_base).unionByName(joined_first).filter(F.col("team").isNotNull())
 
-    events = later.unionByName(left_base).unionByName(joined_first).filter(F.col("team").isNotNull())
+
+def _daily_moves(events: DataFrame) -> DataFrame:
     return events.groupBy("team", utc_day(F.col("at")).alias("day")).agg(
         F.count(F.when(F.col("kind") == "join", F.lit(1))).alias("n_joined"),
         F.count(F.when(F.col("kind") == "leave", F.lit(1))).alias("n_left"),
     )
 
 
+def team_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members joining and leaving each team per UTC day, as the feed is applied in event order
+    (see :func:`membership_events`)."""
+    return _daily_moves(membership_events(spark, data_dir))
+
+
+def team_size_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of each team at the end of every UTC day on which its membership changed: the
+    base roster's members plus all joins less all leaves up to that day.
+
+    Moves are counted per team and day first, so the running sum per team spans one row per day
+    however many members a team has."""
+    daily = _daily_moves(membership_events(spark, data_dir))
+    start = _base_teams(spark, data_dir).groupBy(F.col("base_team").alias("team")).agg(F.count(F.lit(1)).alias("_start"))
+    upto = Window.partitionBy("team").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sized = daily.join(start, "team", "left").withColumn(
+        "members", (F.coalesce("_start", F.lit(0)) + F.sum(F.col("n_joined") - F.col("n_left")).over(upto)).cast("bigint")
+    )
+    return sized.select("team", "day", "members")
+
+
 # ---------------------------------------------------------------- applying the feed
 
 MERGE_SQL = "WITH " + DEDUP_SQL + "," + LATEST_SQL + """
