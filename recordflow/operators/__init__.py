@@ -1,0 +1 @@
+"""DataFrame operators: records, conforming, joins, aggregates, sketches, ordered scans, user functions, flow and SQL."""
