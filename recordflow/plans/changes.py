@@ -19,8 +19,8 @@ from recordflow.operators.ordered import next_within_key, prior_max_within_key
 from recordflow.operators.sketches import frequent_items
 from recordflow.plans.tables import distinct_changes, read_table
 from recordflow.schema import CHANGE_COLUMNS, RAW_ROSTER_COLUMNS
-from recordflow.sources.sinks import sink_parquet
 from recordflow.storage import job_dir
+from recordflow.streaming.table import VersionedTable
 
 # One row per change id in DuckDB (copies are exact, so any one will do).
 DEDUP_SQL = """
@@ -302,11 +302,13 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
 
 def roster_change_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the change feed to the base roster, write the current roster table and return it
-    read back. The table is replaced, so a re-run on the same inputs leaves the same table."""
+    read back. Each run adds a version that replaces the previous one for readers, so a re-run on
+    the same inputs leaves the same table, and no earlier file is overwritten."""
     path = out_dir or job_dir(spark, "roster_change_merge") + "/roster"
     merged = apply_changes(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "roster_changes"))
-    sink_parquet(merged, path)
-    return spark.read.parquet(path)
+    table = VersionedTable(spark, path)
+    table.commit(merged)
+    return table.read()
 
 
 DEFAULT_AS_OF = dt.datetime(2025, 9, 30, 23, 59, 59, tzinfo=dt.timezone.utc)

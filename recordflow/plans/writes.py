@@ -1,8 +1,8 @@
 """Jobs that write tables and return them read back: a season-partitioned Parquet table, one
 folder per faction, and fully quoted CSV files.
 
-Writes replace their target, so a re-run gives the same table. Reading back under an explicit
-schema restores partition columns to their declared types and order.
+A re-run of the partitioned write replaces its table by adding a version; the other writes go to
+fresh folders. Reading back restores partition columns to their declared types and order.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from recordflow.schema import CHARACTER_COLUMNS, RAW_ROSTER_COLUMNS
 from recordflow.sources.csv import scan_csv
 from recordflow.sources.sinks import CSV_NULL_MARKER, sink_csv, sink_parquet
 from recordflow.storage import job_dir
+from recordflow.streaming.table import VersionedTable
 
 CHARACTER_DDL = (
     "name STRING, alternateForm STRING, combiner STRING, allegiance STRING, "
@@ -27,17 +28,21 @@ CHARACTER_DDL = (
 PARTITIONED_WRITE_SQL = "WITH " + CONFORMED_SQL + "\nSELECT * FROM conformed"
 
 
-def write_partitioned_roster(typed: DataFrame, path: str) -> str:
-    """Write typed characters as Parquet, one folder per first-appearance season, replacing any
-    earlier table at ``path``."""
-    return sink_parquet(typed, path, partition_by="firstApperanceSeason", mode="overwrite")
+def write_partitioned_roster(spark: SparkSession, typed: DataFrame, path: str) -> DataFrame:
+    """Write typed characters as a new version of the Parquet table at ``path``, one folder per
+    first-appearance season, and return the table read back. Each run adds a version that
+    replaces the previous one for readers; no earlier file is overwritten or deleted."""
+    table = VersionedTable(spark, path)
+    table.commit(typed, partition_by="firstApperanceSeason")
+    back = table.read()
+    return back.select(*[F.col(c).cast("int").alias(c) if c.startswith("firstApperance") else F.col(c) for c in CHARACTER_COLUMNS])
 
 
 def roster_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the typed roster partitioned by first-appearance season and return it read back."""
+    """Write the typed roster partitioned by first-appearance season and return it read back;
+    running again with the same ``out_dir`` replaces the table."""
     path = out_dir or job_dir(spark, "roster_partitioned_write") + "/characters"
-    write_partitioned_roster(typed_roster(spark, data_dir), path)
-    return spark.read.schema(CHARACTER_DDL).parquet(path).select(*CHARACTER_COLUMNS)
+    return write_partitioned_roster(spark, typed_roster(spark, data_dir), path)
 
 
 # Factions that get a folder of their own; every other spelling is routed to 'other'.

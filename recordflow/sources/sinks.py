@@ -1,8 +1,9 @@
 """Writers. Every sink writes a folder of part files through Spark's commit protocol, so a failed
 or retried task never leaves a partial file visible, and returns the path it wrote.
 
-Sinks replace their target by default: running a job again gives the same table, not a doubled
-one. Pass ``mode="append"`` to add to a table instead.
+Sinks refuse to write over an existing folder by default, so they never delete anything; pass
+``mode="append"`` to add to a table. Jobs that must replace a table on every run keep it as a
+:class:`~recordflow.streaming.table.VersionedTable` instead, whose versions are never overwritten.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from recordflow.sources.csv import EXACT_CSV_OPTIONS
 CSV_NULL_MARKER = "\\N"
 
 
-def sink_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> str:
+def sink_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> str:
     """Write Parquet, optionally partitioned by columns (one folder per value)."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -27,13 +28,13 @@ def sink_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overw
     return path
 
 
-def sink_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def sink_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write JSON Lines, one object per row, with null fields written as explicit nulls."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
     return path
 
 
-def sink_text(df: DataFrame, path: str, column: str | None = None, partition_by=None, mode: str = "overwrite") -> str:
+def sink_text(df: DataFrame, path: str, column: str | None = None, partition_by=None, mode: str = "errorifexists") -> str:
     """Write one line per row from a single text column (the only non-partition column)."""
     if column is not None:
         keep = [column] + ([partition_by] if isinstance(partition_by, str) else list(partition_by or []))
@@ -45,7 +46,7 @@ def sink_text(df: DataFrame, path: str, column: str | None = None, partition_by=
     return path
 
 
-def sink_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "overwrite") -> str:
+def sink_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "errorifexists") -> str:
     """Write CSV with a header at the top of every part file.
 
     Every field is quoted with inner quotes doubled; outer blanks are kept; a null is written as

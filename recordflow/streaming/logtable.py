@@ -1,14 +1,16 @@
 """A table kept as a compacted state plus a log of appended micro-batches (merge on read).
 
-Each micro-batch only appends its own rows to the log, under ``log/epoch=<n>``, and then creates
-the epoch's commit marker, so a batch costs what the batch holds, however large the table grows.
+Each micro-batch only appends its own rows to the log, in a fresh folder ``log/<n>-<attempt>``,
+and then creates the epoch's commit marker naming that attempt, so a batch costs what the batch
+holds, however large the table grows.
 Readers fold the committed epochs that are not yet compacted into the last compacted state with
 the table's ``merge`` function. Every ``compact_every`` epochs the log is folded into a new state
 version (a :class:`VersionedTable` version numbered by the first epoch it does not contain), so
 reads never have to fold more than that many epochs.
 
-Replays are idempotent: an epoch whose marker exists is skipped, an uncommitted epoch folder is
-overwritten, and a compaction that was interrupted is simply done again.
+Replays are idempotent: an epoch whose marker exists is skipped, a replayed epoch writes a new
+attempt folder (an attempt that stopped before its marker is never read, and nothing is ever
+deleted), and a compaction that was interrupted is simply done again.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.schema import as_struct
-from recordflow.storage import list_names, write_marker
-from recordflow.streaming.table import VersionedTable
+from recordflow.storage import write_marker
+from recordflow.streaming.table import VersionedTable, committed_markers, new_attempt
 
 EPOCH = "_epoch"
 
@@ -46,15 +48,19 @@ class MergeOnReadTable:
         self.compact_every = compact_every
         self.states = VersionedTable(spark, f"{self.path}/state")
 
+    def _log(self) -> dict[int, str]:
+        return committed_markers(self.spark, f"{self.path}/log/_commits")
+
     def committed_epochs(self) -> list[int]:
-        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/log/_commits") if n.isdigit())
+        return sorted(self._log())
 
     def append(self, batch: DataFrame, epoch: int) -> None:
         """Append one micro-batch as epoch ``epoch`` (skipped when already committed)."""
-        if epoch not in self.committed_epochs():
+        if epoch not in self._log():
+            attempt = new_attempt()
             rows = batch.withColumn(EPOCH, F.lit(epoch).cast("long")).select(*self.log_schema.names)
-            rows.write.mode("overwrite").parquet(f"{self.path}/log/epoch={epoch}")
-            write_marker(self.spark, f"{self.path}/log/_commits/{epoch}")
+            rows.write.mode("errorifexists").parquet(f"{self.path}/log/{epoch}-{attempt}")
+            write_marker(self.spark, f"{self.path}/log/_commits/{epoch}-{attempt}")
         if (epoch + 1) % self.compact_every == 0:
             self.compact(upto=epoch + 1)
 
@@ -65,10 +71,11 @@ class MergeOnReadTable:
         return (self.initial() if self.initial else None), 0
 
     def _pending(self, since: int, upto: int | None = None) -> DataFrame | None:
-        epochs = [e for e in self.committed_epochs() if e >= since and (upto is None or e < upto)]
+        log = self._log()
+        epochs = [e for e in sorted(log) if e >= since and (upto is None or e < upto)]
         if not epochs:
             return None
-        paths = [f"{self.path}/log/epoch={e}" for e in epochs]
+        paths = [f"{self.path}/log/{e}-{log[e]}" for e in epochs]
         return self.spark.read.schema(self.log_schema).parquet(*paths)
 
     def read(self) -> DataFrame | None:

@@ -1,20 +1,42 @@
-"""A table that is replaced version by version, for merging micro-batches into it.
-
-Each version is a complete Parquet copy written under ``data/v=<n>``; it becomes visible only when
-its commit marker ``_commits/<n>`` is created, after the data. Readers take the highest committed
-version, so a stopped write never shows a partial merge. Writing version ``n`` again (a
-micro-batch replayed after a failure) rewrites the same uncommitted folder, and a version that is
-already committed is never rewritten, so replays are idempotent. Markers are checked through the
-file system, not with Spark jobs, so a micro-batch pays no extra job to find the current version.
+"""A table that is replaced version by version.
+
+Each version is a complete Parquet copy written to a folder of its own, ``data/v=<n>-<attempt>``,
+and becomes visible only when its commit marker ``_commits/<n>-<attempt>`` is created, after the
+data. Readers take the highest committed version, so a stopped write never shows a partial table.
+Every write attempt gets a fresh folder, so nothing is ever overwritten or deleted: a version that
+is already committed is never written again, and the folder of an attempt that stopped before its
+marker is simply never read. Markers are checked through the file system, not with Spark jobs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.storage import list_names, write_marker
 
 
+def parse_marker(name: str) -> tuple[int, str] | None:
+    """``(number, attempt)`` from a marker name ``<number>-<attempt>``; None for other files."""
+    number, _, attempt = name.partition("-")
+    return (int(number), attempt) if number.isdigit() and attempt else None
+
+
+def committed_markers(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Committed numbers and their attempts under a ``_commits`` folder."""
+    found = {}
+    for name in list_names(spark, folder):
+        parsed = parse_marker(name)
+        if parsed:
+            found[parsed[0]] = parsed[1]
+    return found
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:16]
+
+
 class VersionedTable:
     """A Parquet table under ``path`` whose current contents are its highest committed version."""
 
@@ -22,26 +44,37 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _data(self, version: int) -> str:
-        return f"{self.path}/data/v={version:020d}"
+    def _data(self, version: int, attempt: str) -> str:
+        return f"{self.path}/data/v={version:020d}-{attempt}"
+
+    def _committed(self) -> dict[int, str]:
+        return committed_markers(self.spark, f"{self.path}/_commits")
 
     def current_version(self) -> int | None:
         """The highest committed version, or None before the first commit."""
-        versions = [int(n) for n in list_names(self.spark, f"{self.path}/_commits") if n.isdigit()]
-        return max(versions) if versions else None
+        committed = self._committed()
+        return max(committed) if committed else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The table at ``version`` (default: the current one), or None when nothing is committed."""
-        version = self.current_version() if version is None else version
-        if version is None:
+        committed = self._committed()
+        version = (max(committed) if committed else None) if version is None else version
+        if version is None or version not in committed:
             return None
-        return self.spark.read.parquet(self._data(version))
+        return self.spark.read.parquet(self._data(version, committed[version]))
 
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` and commit it; False when that version was committed before."""
+    def commit(self, df: DataFrame, version: int | None = None, partition_by=None) -> bool:
+        """Write ``df`` as ``version`` (default: the next one) and commit it; False when that
+        version was committed before."""
         current = self.current_version()
+        if version is None:
+            version = 0 if current is None else current + 1
         if current is not None and version <= current:
             return False
-        df.write.mode("overwrite").parquet(self._data(version))
-        write_marker(self.spark, f"{self.path}/_commits/{version:020d}")
+        attempt = new_attempt()
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+        writer.parquet(self._data(version, attempt))
+        write_marker(self.spark, f"{self.path}/_commits/{version}-{attempt}")
         return True

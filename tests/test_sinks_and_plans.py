@@ -3,6 +3,8 @@ built-in operators."""
 
 from __future__ import annotations
 
+import pytest
+
 
 from recordflow.plans import changes, roster
 from recordflow.sources.csv import scan_csv
@@ -34,11 +36,23 @@ def test_json_writes_explicit_nulls_and_parquet_replaces(spark, tmp_path):
     text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "json").glob("part-*"))
     assert '"t":null' in text
     assert sorted(tuple(r) for r in spark.read.schema(SCHEMA).json(str(tmp_path / "json")).collect()) == sorted(TRICKY)
-    for _ in range(2):
+    sink_parquet(df, str(tmp_path / "pq"), partition_by="k")
+    with pytest.raises(Exception):
         sink_parquet(df, str(tmp_path / "pq"), partition_by="k")
     assert spark.read.parquet(str(tmp_path / "pq")).count() == len(TRICKY)
 
 
+def test_rerun_replaces_a_versioned_table(spark, sf001, tmp_path):
+    from recordflow.plans import writes
+
+    first = writes.roster_partitioned_write(spark, sf001, out_dir=str(tmp_path / "t")).count()
+    second = writes.roster_partitioned_write(spark, sf001, out_dir=str(tmp_path / "t"))
+    assert second.count() == first
+    assert dict(second.dtypes)["firstApperanceSeason"] == "int"
+    merged = changes.roster_change_merge(spark, sf001, out_dir=str(tmp_path / "m")).count()
+    assert changes.roster_change_merge(spark, sf001, out_dir=str(tmp_path / "m")).count() == merged
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
