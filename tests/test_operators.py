@@ -242,3 +242,25 @@ def test_prior_max_within_key_spreads_a_hot_key(spark):
         expected[pos] = best.get(k)
         best[k] = v if k not in best else max(best[k], v)
     assert got == expected
+
+
+def test_user_functions_on_empty_input(spark):
+    empty = spark.createDataFrame([], "combiner string, ep int")
+    mean = udx.udaf_combine(empty, "combiner", ["ep"], udx.MeanCombine("ep"))
+    assert mean.collect() == []
+
+    def count_batch(b: pd.DataFrame) -> pd.DataFrame:
+        return b.groupby("combiner", dropna=False).size().rename("n").reset_index()
+
+    def add(b: pd.DataFrame) -> pd.DataFrame:
+        return b.groupby("combiner", dropna=False)["n"].sum().reset_index()
+
+    assert udx.udf_group_reduce(empty, ["combiner"], count_batch, add, "combiner string, n bigint", salt=3).collect() == []
+
+    class Finisher(udx.PartitionFn):
+        def finish(self):
+            return pd.DataFrame({"n": [0]})
+
+    # One row per partition, including partitions that received no rows.
+    sparse = spark.range(3).repartition(5)
+    assert udx.udf_map_partitions(sparse, Finisher, "n long").count() == 5

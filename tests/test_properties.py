@@ -45,3 +45,15 @@ def test_csv_round_trip(spark, tmp_path_factory, values):
     sink_csv(df, path)
     back = scan_csv(spark, path, schema="a string, b string", null_value=CSV_NULL_MARKER)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(values, key=repr)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "hot", ""])), max_size=40), parts=st.integers(1, 6))
+def test_counts_per_key_ignore_partitioning(spark, keys, parts):
+    import collections
+
+    from recordflow.operators import aggregates
+
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(parts)
+    got = {r["key"]: r["n"] for r in aggregates.count_per_key(df, "k").collect()}
+    assert got == dict(collections.Counter(keys))
