@@ -15,20 +15,36 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_SHARED: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared folder, setting a local one only where none is configured."""
+    """Return the cluster's shared folder, making a local one only where none is configured.
+
+    The folder is ``spark.checkpoint.dir`` when set, else the SparkContext's checkpoint folder. A
+    local session with neither gets a fresh folder of its own, registered as its checkpoint
+    folder; a cluster session with neither is an error, since a machine-local folder would not be
+    shared by the executors.
+    """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_SHARED:
+        return _LOCAL_SHARED[sc.applicationId]
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{_CHECKPOINT_KEY} is not set; jobs on a cluster need a shared folder for their output"
         )
-    local = tempfile.mkdtemp(prefix="recordflow-")
-    spark.conf.set(_CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    app = sc.applicationId
+    if app not in _LOCAL_SHARED:
+        local = tempfile.mkdtemp(prefix="recordflow-")
+        sc.setCheckpointDir(local)
+        _LOCAL_SHARED[app] = local
+    return _LOCAL_SHARED[app]
 
 
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
