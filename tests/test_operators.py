@@ -264,3 +264,21 @@ def test_user_functions_on_empty_input(spark):
     # One row per partition, including partitions that received no rows.
     sparse = spark.range(3).repartition(5)
     assert udx.udf_map_partitions(sparse, Finisher, "n long").count() == 5
+
+
+def test_partition_teardown_runs_when_a_hook_throws(spark, tmp_path):
+    marks = str(tmp_path)
+
+    class Failing(udx.PartitionFn):
+        def process(self, batch):
+            raise ValueError("made-up failure for the test")
+
+        def teardown(self):
+            import os
+            import uuid
+
+            open(os.path.join(marks, uuid.uuid4().hex), "w").close()
+
+    with pytest.raises(Exception):
+        udx.udf_map_partitions(spark.range(10).repartition(1), Failing, "id long").collect()
+    assert len(list(tmp_path.iterdir())) >= 1
