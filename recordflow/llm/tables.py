@@ -1,0 +1,18 @@
+"""Intermediate tables that several later steps read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from recordflow.storage import job_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a DataFrame to the shared job folder and read it back.
+
+    Later steps then neither compute it again nor depend on the executors that did. The folder stays
+    until the shared folder is cleaned.
+    """
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
