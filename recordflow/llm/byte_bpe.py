@@ -252,7 +252,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", carry: Sequ
             made["token_ends"] = _packed(ends.astype("<u4"), begins, 4)
         return made
 
-    schema = "n_tokens bigint, token_ids binary" + ", token_ends binary" * offsets
+    schema = {"n_tokens": "bigint", "token_ids": "binary"} | ({"token_ends": "binary"} if offsets else {})
     return map_texts(df, encode, schema, text, carry)
 
 

@@ -89,8 +89,8 @@ def mix_sources(
     new = ["size", "source_size", "target", "copies", "taken"]
     carry = [c for c in (carry or df.columns) if c not in new]
     inputs = df.withColumn("__source", F.col(f"`{source}`").cast("string")).withColumn("__id", F.col(f"`{row_id}`"))
-    measured = map_texts(inputs, _measures, "__size bigint, __quality double", text, [*carry, "__source", "__id"]).withColumn("__key", _key(F.col("__id")))
-    small = map_texts(inputs, _measures, "__size bigint, __quality double", text, ["__source", "__id"])
+    measured = map_texts(inputs, _measures, {"__size": "bigint", "__quality": "double"}, text, [*carry, "__source", "__id"]).withColumn("__key", _key(F.col("__id")))
+    small = map_texts(inputs, _measures, {"__size": "bigint", "__quality": "double"}, text, ["__source", "__id"])
     rows = stored(small.select(F.col("__source").alias("source"), _key(F.col("__id")).alias("key"), F.col("__size").alias("size"), "__quality"), "mix_keys")
 
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("__quality").alias("rate"))

@@ -152,7 +152,7 @@ def _verified(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> Da
     """Links within groups of candidates (``doc``, ``group``, ``blocks``)."""
     chosen = docs.join(groups, "doc")
     sets = map_texts(
-        chosen, lambda t: {"grams": pa.array([s.tobytes() for s in ngram_sets(t, size)], pa.binary())}, "grams binary", "text", ["doc", "group", "blocks"]
+        chosen, lambda t: {"grams": pa.array([s.tobytes() for s in ngram_sets(t, size)], pa.binary())}, {"grams": "binary"}, "text", ["doc", "group", "blocks"]
     )
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     pairs = (
@@ -190,7 +190,7 @@ def near_duplicates(df: DataFrame, row_id: str = "doc_id", text: str = "text", s
             "sample": ragged(np.concatenate(samples), np.cumsum([0, *map(len, samples)])),
         }
 
-    sets = stored(map_texts(docs, sketch, "n_shingles bigint, same binary, sample array<bigint>", carry=["doc"]), "join_sets")
+    sets = stored(map_texts(docs, sketch, {"n_shingles": "bigint", "same": "binary", "sample": "array<bigint>"}, carry=["doc"]), "join_sets")
     filled = sets.filter("n_shingles > 0 AND doc IS NOT NULL")
     first = filled.groupBy("same").agg(F.min("doc").alias("first"))
     distinct = filled.join(first.select(F.col("first").alias("doc")), "doc", "left_semi")

@@ -174,7 +174,7 @@ def score_quality(
         own = once_per_worker(key, lambda: shared.value)
         return {"features": pa.array([f.tobytes() for f in pooled(texts, own)], pa.binary())}
 
-    table = map_texts(rows, pool, "features binary", carry=["id", "label"]).toArrow().sort_by("id")
+    table = map_texts(rows, pool, {"features": "binary"}, carry=["id", "label"]).toArrow().sort_by("id")
     y = table["label"].to_numpy()
     if len(set(y.tolist())) < 2:
         network = float(y.mean()) if len(y) else 0.5
@@ -187,7 +187,7 @@ def score_quality(
         own = once_per_worker(key, lambda: shared.value)
         return {"score": pa.array(network.scores(pooled(texts, own)))}
 
-    return map_texts(df, score, "score double", text, carry)
+    return map_texts(df, score, {"score": "double"}, text, carry)
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,7 +190,7 @@ def score_texts(df: DataFrame, model: PerplexityModel, text: str = "text", carry
         sizes = {"byte_entropy": np.diff(texts.offsets), "word_entropy": made["n_words"]}
         return {k: pa.array(v.astype(np.int64)) for k, v in made.items()} | {k: pa.array(cost / np.maximum(v, 1), mask=none) for k, v in sizes.items()}
 
-    schema = ", ".join(f"{c} bigint" for c in COUNTS) + ", byte_entropy double, word_entropy double"
+    schema = dict.fromkeys(COUNTS, "bigint") | {"byte_entropy": "double", "word_entropy": "double"}
     return map_texts(df, score, schema, text, carry)
 
 

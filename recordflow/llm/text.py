@@ -171,7 +171,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.Re
 def map_texts(
     df: DataFrame,
     function: Callable[[Texts], dict[str, pa.Array]],
-    schema: str,
+    schema: dict[str, str],
     text: str = "text",
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
@@ -180,7 +180,7 @@ def map_texts(
     ``function`` returns one array per new column, named and typed by ``schema``. The result holds
     the columns in ``carry`` and the new ones; a new column replaces a carried one of its name.
     """
-    new = [field.strip().split()[0] for field in schema.split(",")]
+    new = list(schema)
     kept = [c for c in carry if c not in new]
     source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("__text"))
     fields = [f"`{c}` {source.schema[c].dataType.simpleString()}" for c in kept]
@@ -190,4 +190,4 @@ def map_texts(
             made = function(texts)
             yield pa.RecordBatch.from_arrays([rows.column(c) for c in kept] + [made[c] for c in new], names=kept + new)
 
-    return source.mapInArrow(run, ", ".join([*fields, schema]))
+    return source.mapInArrow(run, ", ".join([*fields, *[f"`{c}` {kind}" for c, kind in schema.items()]]))

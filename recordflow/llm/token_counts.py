@@ -102,7 +102,7 @@ def count_tokens(df: DataFrame, tokenizer_path: str, text: str = "text", carry:
         counter = once_per_worker(key, lambda: ChunkCounter(content.value))
         return {"n_bytes": pa.array(np.diff(texts.offsets)), "n_tokens": pa.array(counter.count(texts))}
 
-    return map_texts(df, count, "n_bytes bigint, n_tokens bigint", text, carry)
+    return map_texts(df, count, {"n_bytes": "bigint", "n_tokens": "bigint"}, text, carry)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
