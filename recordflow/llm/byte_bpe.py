@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from recordflow.llm.merging import PairTable, PieceCache
 from recordflow.llm.text import Texts, map_texts, once_per_worker
@@ -281,8 +282,7 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", to: str =
                 decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(cuts), data if data is not None else pa.py_buffer(b"")])
                 yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in kept], decoded.cast(pa.binary())], names=[*kept, to])
 
-    fields = [f"`{c}` {source.schema[c].dataType.simpleString()}" for c in kept]
-    return source.mapInArrow(run, ", ".join([*fields, f"`{to}` binary"]))
+    return source.mapInArrow(run, StructType([source.schema[c] for c in kept] + [StructField(to, BinaryType())]))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordflow.llm.anchors import window_anchors
 from recordflow.llm.tables import stored
@@ -190,8 +191,8 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", wi
             )
 
     joined = docs.join(found, ["doc", "version"], "left").select(*own, "text", "anchors", "starts")
-    fields = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in own]
-    result = joined.mapInArrow(run, ", ".join([*fields, "n_words bigint", "n_removed bigint", "kept_text string"]))
+    added = StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string")
+    result = joined.mapInArrow(run, StructType([docs.schema[c] for c in own] + added.fields))
     return result.select(*[F.col(o).alias(c) for o, c in zip(own, carry)], *new)
 
 

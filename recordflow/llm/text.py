@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Text bytes handled at once; a longer single text is handled alone.
 SLICE_BYTES = 4 << 20
@@ -183,11 +184,11 @@ def map_texts(
     new = list(schema)
     kept = [c for c in carry if c not in new]
     source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("__text"))
-    fields = [f"`{c}` {source.schema[c].dataType.simpleString()}" for c in kept]
+    fields = StructType([source.schema[c] for c in kept] + StructType.fromDDL(", ".join(f"`{c}` {kind}" for c, kind in schema.items())).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "__text"):
             made = function(texts)
             yield pa.RecordBatch.from_arrays([rows.column(c) for c in kept] + [made[c] for c in new], names=kept + new)
 
-    return source.mapInArrow(run, ", ".join([*fields, *[f"`{c}` {kind}" for c, kind in schema.items()]]))
+    return source.mapInArrow(run, fields)
