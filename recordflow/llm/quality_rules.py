@@ -40,7 +40,7 @@ def grams(texts: Texts) -> np.ndarray:
     sizes = np.diff(texts.offsets)
     for k in range(ORDER - 1):
         at = texts.offsets[:-1][sizes > k] + k
-        out[at] &= (1 << (8 * (k + 1))) - 1
+        out[at] &= _mask(k + 1)
     return out
 
 
@@ -82,7 +82,7 @@ class PerplexityModel:
             cells, values, fall = self.orders[order - 1]
             if not len(todo) or not len(cells):
                 continue
-            cell = _cell(code[todo] & ((1 << (8 * order)) - 1))
+            cell = _cell(code[todo] & _mask(order))
             at = np.minimum(np.searchsorted(cells, cell), len(cells) - 1)
             seen = cells[at] == cell
             out[todo[seen]] = values[at[seen]] + penalty
@@ -95,45 +95,57 @@ def fit_perplexity(df: DataFrame, text: str = "text") -> PerplexityModel:
 
     All n-gram tables stay in Spark; only the cells reach the driver, at most 2**22 for each order.
     """
-    counts = stored(count_grams(df, text), "ngram_counts")
-    levels = {ORDER: counts}
+    level = stored(count_grams(df, text), "ngram_counts")
+    grams = level.select(F.lit(ORDER).alias("order"), "gram", "n")
     for k in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts as often as different bytes precede it.
-        levels[k] = levels[k + 1].groupBy(F.col("gram").bitwiseAND((1 << (8 * k)) - 1).alias("gram")).agg(F.count("*").alias("n"))
-    lower, orders = None, []
-    for k in range(1, ORDER + 1):
-        seen = levels[k].agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
+        level = level.groupBy(F.col("gram").bitwiseAND(_mask(k)).alias("gram")).agg(F.count("*").alias("n"))
+        grams = grams.union(level.select(F.lit(k).alias("order"), "gram", "n"))
+    grams = stored(grams, "ngram_orders")
+
+    discount = F.lit(0.0)
+    for order, *seen in grams.groupBy("order").agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).collect():
         n1, n2, n3, n4 = (max(1, x) for x in seen)
         y = n1 / (n1 + 2 * n2)
-        discounts = [min(max(i - (i + 1) * y * b / a, 0.05), i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-        context = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 rows each
-        level = levels[k].withColumns({"total": F.sum("n").over(context), "spare": F.sum(discount).over(context)})
-        if lower is None:
-            level = level.withColumn("below", F.lit(1 / 256))
-        else:
-            level = level.withColumn("suffix", F.col("gram").bitwiseAND((1 << (8 * (k - 1))) - 1)).join(lower, "suffix")
-        level = level.select("gram", "n", "total", "spare", ((F.col("n") - discount + F.col("spare") * F.col("below")) / F.col("total")).alias("p"))
-        level = stored(level, f"ngram_probabilities_{k}")
+        own = [min(max(i - (i + 1) * y * b / a, 0.05), i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        discount = F.when(F.col("order") == order, F.element_at(F.array(*map(F.lit, own)), F.least("n", F.lit(3)).cast("int"))).otherwise(discount)
+    context = Window.partitionBy("order", F.shiftright("gram", 8))  # at most 256 rows each
+    grams = grams.withColumn("discount", discount).withColumns({"total": F.sum("n").over(context), "spare": F.sum("discount").over(context)})
+    grams = stored(grams, "ngram_discounts")
+
+    lower = folded = None
+    for k in range(1, ORDER + 1):
+        level = grams.filter(F.col("order") == k).withColumn("suffix", F.col("gram").bitwiseAND(_mask(k - 1)))
+        level = level.withColumn("below", F.lit(1 / 256)) if k == 1 else level.join(lower, "suffix")
+        level = level.withColumn("p", (F.col("n") - F.col("discount") + F.col("spare") * F.col("below")) / F.col("total"))
         lower = level.select(F.col("gram").alias("suffix"), F.col("p").alias("below"))
-        orders.append(_folded(level))
+        folded = level.select("order", "gram", "n", "p") if folded is None else folded.union(level.select("order", "gram", "n", "p"))
+    falls = dict(grams.groupBy("order").agg(F.sum(F.log(F.col("spare") / F.col("total")) * F.col("n")) / F.sum("n")).collect())
+    table = _folded(folded)
+    order, cell, value = (table[c].to_numpy() for c in ("order", "cell", "value"))
+    orders = []
+    for k in range(1, ORDER + 1):
+        own = np.flatnonzero(order == k)
+        own = own[np.argsort(cell[own])]
+        orders.append((cell[own].astype(np.int32), value[own].astype(np.float32), falls.get(k, 0.0)))
     return PerplexityModel(orders)
 
 
-def _folded(level: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """The cells of one order; n-grams that share a cell share their mean, weighted by count."""
+def _mask(order: int) -> int:
+    return (1 << (8 * order)) - 1
+
+
+def _folded(grams: DataFrame) -> pa.Table:
+    """The cells of every order; n-grams that share a cell share their mean, weighted by count."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             n, p = b.column("n").to_numpy(), b.column("p").to_numpy()
-            cell = _cell(b.column("gram").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n * np.log(p)), pa.array(n.astype(float))], names=["cell", "s", "n"])
-
-    table = level.mapInArrow(cells, "cell bigint, s double, n double").groupBy("cell").agg((F.sum("s") / F.sum("n")).alias("value")).toArrow()
-    cell, value = table["cell"].to_numpy(), table["value"].to_numpy()
-    order = np.argsort(cell)
-    fall = level.agg(F.sum(F.log(F.col("spare") / F.col("total")) * F.col("n")) / F.sum("n")).first()[0]
-    return cell[order].astype(np.int32), value[order].astype(np.float32), fall or 0.0
+            values = [b.column("order"), pa.array(_cell(b.column("gram").to_numpy())), pa.array(n * np.log(p)), pa.array(n.astype(float))]
+            yield pa.RecordBatch.from_arrays(values, names=["order", "cell", "s", "n"])
+
+    rows = grams.mapInArrow(cells, "order int, cell bigint, s double, n double")
+    return rows.groupBy("order", "cell").agg((F.sum("s") / F.sum("n")).alias("value")).toArrow()
 
 
 def _per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
