@@ -80,10 +80,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _settled(stars):
         # Larger neighbours of each node move to the smallest of all its neighbours.
         both = stars.union(stars.select("root", "node")).toDF("at", "near")
-        least = both.groupBy("at").agg(F.least("at", F.min("near")).alias("least"))
+        least = stored(both.groupBy("at").agg(F.least("at", F.min("near")).alias("least")), "component_least")
         stars = both.filter("near > at").join(least, "at").select(F.col("near").alias("node"), F.col("least").alias("root")).distinct()
         # A node and its smaller neighbours move to the smallest of these.
-        least = stars.groupBy("node").agg(F.min("root").alias("least"))
+        least = stored(stars.groupBy("node").agg(F.min("root").alias("least")), "component_least")
         stars = (
             stars.join(least, "node")
             .select(F.col("root").alias("node"), F.col("least").alias("root"))

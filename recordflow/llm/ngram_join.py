@@ -74,6 +74,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """
     keys = sets.select("doc", "n_shingles", F.explode("sample").alias("key"))
     frequency = keys.groupBy("key").agg(F.count("*").alias("frequency")).filter("frequency > 1")
+    frequency = stored(frequency, "join_frequencies")
     n = F.col("n_shingles")
     listed = F.least(n, F.lit(SAMPLE))
     # Sets whose partners are all sampled whole overlap by the threshold itself.
@@ -83,7 +84,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     keys = keys.join(frequency, "key").withColumn("from_last", F.row_number().over(order))
     keys = stored(keys.filter(F.col("from_last") >= F.least(overlap, listed)).select("key", "doc"), "join_keys")
     first = keys.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    return keys.join(first, "key").filter("doc != first").select("doc", "first").distinct()
+    return keys.join(stored(first, "join_first"), "key").filter("doc != first").select("doc", "first").distinct()
 
 
 class PrefixTree:
@@ -202,7 +203,7 @@ def near_duplicates(df: DataFrame, row_id: str = "doc_id", text: str = "text", s
     components = connected_components(links)
 
     named = first.join(components.withColumnRenamed("node", "first"), "first", "left").select("same", F.coalesce("component", "first").alias("component_id"))
-    result = sets.join(named, "same", "left")
+    result = sets.join(stored(named, "join_classes"), "same", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc")).otherwise(F.when(F.col("doc").isNotNull(), F.col("component_id")))
     return result.select(F.col("doc").alias(row_id), "n_shingles", component.alias("component_id"))
 

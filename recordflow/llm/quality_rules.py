@@ -215,14 +215,16 @@ def quality_verdicts(
     max_repeat_percent: int = 50,
     fence: float = 3.0,
     short_words: int = 400,
+    least_margin: float = 0.06,
 ) -> DataFrame:
     """Judge every text of a DataFrame by the rules; one row per input row.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than ``max_repeat_percent``
     percent of their words in repeated three-word windows. Of the others, ``kept`` are those whose
     entropy per byte and per word (the logarithm of perplexity) lie within ``fence`` interquartile
-    ranges of the quartiles of their language. The margin widens for short texts, whose mean
-    fluctuates more: by sqrt(1 + short_words / words). A language with under a thousandth of all
+    ranges of the quartiles of their language. The margin is ``least_margin`` of the upper quartile at
+    least, for corpora whose texts are all alike, and widens for short texts, whose mean fluctuates
+    more: by sqrt(1 + short_words / words). A language with under a thousandth of all
     texts has no band of its own and shares that of all texts. Null and empty texts fail. Columns in
     ``carry`` are kept; new ones replace those of the same name.
     """
@@ -242,7 +244,7 @@ def quality_verdicts(
     inside = ~F.col("base_failed")
     for m in measures:
         low, high = (F.coalesce(F.col(f"__{m}")[i], F.lit((overall[f"__{m}"] or [0.0, 0.0])[i])) for i in (0, 1))
-        margin = fence * (high - low) * F.sqrt(1 + short_words / F.greatest("n_words", F.lit(1)))
+        margin = F.greatest(fence * (high - low), F.lit(least_margin) * high) * F.sqrt(1 + short_words / F.greatest("n_words", F.lit(1)))
         inside = inside & F.col(m).between(low - margin, high + margin)
     return judged.withColumn("kept", F.coalesce(inside, F.lit(False))).drop("__lang", *[f"__{m}" for m in measures])
 

@@ -107,11 +107,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``starts``, first words of single windows that do.
     """
     seeds = _seeds(docs, window)
-    shared = seeds.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").select("seed")
+    shared = seeds.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    shared = stored(shared.select("seed"), "dedup_shared_seeds")
     met = stored(seeds.join(shared, "seed"), "dedup_seeds")
-    variants = met.groupBy("seed", "around").agg(F.min("doc").alias("first"))
-    several = variants.groupBy("seed").agg((F.count("*") > 1).alias("several"))
-    judged = met.join(variants.join(several, "seed"), ["seed", "around"])
+    variants = stored(met.groupBy("seed", "around").agg(F.min("doc").alias("first")), "dedup_variants")
+    several = stored(variants.groupBy("seed").agg((F.count("*") > 1).alias("several")), "dedup_several")
+    judged = met.join(stored(variants.join(several, "seed"), "dedup_judged"), ["seed", "around"])
     place = F.col("place")
     places = stored(
         judged.filter((F.col("doc") > F.col("first")) | F.col("several"))
@@ -125,7 +126,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     unsure = places.filter(F.size("places") > 0).select("doc", "version", "places")
     windows = stored(_open_windows(docs.join(unsure, ["doc", "version"]).select("doc", "version", "text", "places"), window), "dedup_windows")
     earliest = windows.groupBy("seed", "words").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    single = windows.join(earliest.select("seed", "words", "first"), ["seed", "words"]).filter("doc > first")
+    earliest = stored(earliest.select("seed", "words", "first"), "dedup_earliest")
+    single = windows.join(earliest, ["seed", "words"]).filter("doc > first")
     starts = single.groupBy("doc", "version").agg(F.collect_list("start").alias("starts"))
     return places.filter(F.size("anchors") > 0).select("doc", "version", "anchors").join(starts, ["doc", "version"], "full")
 

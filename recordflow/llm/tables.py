@@ -10,8 +10,10 @@ from recordflow.storage import job_dir
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a DataFrame to the shared job folder and read it back.
 
-    Later steps then neither compute it again nor depend on the executors that did. The folder stays
-    until the shared folder is cleaned.
+    Later steps then neither compute it again nor depend on the executors that did. Spark also knows
+    the table's size: it broadcasts a small one, and in a join by a frequent key it splits the other
+    side, which it does not do while the table is still an aggregate of the same stage. The folder
+    stays until the shared folder is cleaned.
     """
     path = job_dir(df.sparkSession, job)
     df.write.parquet(path)

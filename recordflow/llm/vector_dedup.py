@@ -152,7 +152,7 @@ def near_vectors(
     sample = [r.packed for r in distinct.orderBy("same").limit(PIVOT_SAMPLE).select("packed").collect()]
     lists = _listed(distinct, sample, nearest, shared)
     lengths = lists.groupBy("key").agg(F.count("*").alias("length")).filter("length > 1")
-    lengths = lengths.select("key", F.ceil(F.col("length") / BLOCK).cast("int").alias("blocks"))
+    lengths = stored(lengths.select("key", F.ceil(F.col("length") / BLOCK).cast("int").alias("blocks")), "vector_lists")
     pairs = (
         lists.join(lengths, "key")
         .withColumn("own", F.pmod(F.xxhash64("vec"), F.col("blocks")).cast("int"))
@@ -166,7 +166,7 @@ def near_vectors(
     components = connected_components(found.select("vec", "root")).select(F.col("node").alias("vec"), "component")
     classes = distinct.select("vec", "same", "copies").join(counts, "vec", "left").join(components, "vec", "left")
     classes = classes.select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec").alias("component_id"))
-    own = vectors.select("vec", "same").join(classes, "same").drop("same")
+    own = vectors.select("vec", "same").join(stored(classes, "vector_classes"), "same").drop("same")
     rows = df.select(F.col(f"`{row_id}`").cast("long").alias("vec")).join(own, "vec", "left")
     component = F.coalesce("component_id", "vec")
     return rows.select(F.col("vec").alias(row_id), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec")).alias("kept"))
