@@ -28,7 +28,7 @@ PERCENT = 75
 #: N-grams with the smallest hashes that stand for a set when candidates are sought.
 SAMPLE = 64
 #: Set elements in one block of a group; larger groups are compared block by block.
-BLOCK = 1 << 18
+BLOCK = 1 << 16
 _MATRIX = 1 << 25
 
 

@@ -72,21 +72,28 @@ class PerplexityModel:
     def __init__(self, orders: list[tuple[np.ndarray, np.ndarray, float]]):
         #: For each order from 1: cells, log probabilities, and the mean cost of falling back from it.
         self.orders = orders
+        self._spread: dict[int, np.ndarray] = {}
+
+    def _values(self, order: int) -> np.ndarray:
+        """An order's log probabilities by cell (NaN: unseen), for lookups without a search: 16 MB."""
+        if order not in self._spread:
+            cells, values, _ = self.orders[order - 1]
+            self._spread[order] = np.full(1 << CELL_BITS, np.nan, np.float32)
+            self._spread[order][cells] = values
+        return self._spread[order]
 
     def log_probabilities(self, texts: Texts) -> np.ndarray:
         """Of each byte after those before it; unseen n-grams fall back to shorter ones."""
         code = grams(texts)
-        out = np.full(len(code), -np.log(256))
-        todo, penalty = np.arange(len(code)), 0.0
-        for order in range(len(self.orders), 0, -1):
-            cells, values, fall = self.orders[order - 1]
-            if not len(todo) or not len(cells):
-                continue
-            cell = _cell(code[todo] & _mask(order))
-            at = np.minimum(np.searchsorted(cells, cell), len(cells) - 1)
-            seen = cells[at] == cell
-            out[todo[seen]] = values[at[seen]] + penalty
-            todo, penalty = todo[~seen], penalty + fall
+        out = self._values(len(self.orders))[_cell(code)].astype(float)
+        todo, penalty = np.flatnonzero(np.isnan(out)), 0.0
+        for order in range(len(self.orders) - 1, 0, -1):
+            if not len(todo):
+                return out
+            penalty += self.orders[order][2]
+            out[todo] = self._values(order)[_cell(code[todo] & _mask(order))] + penalty
+            todo = todo[np.isnan(out[todo])]
+        out[todo] = penalty - np.log(256)
         return out
 
 
