@@ -69,9 +69,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return picked.select(*[col(c) if c in keys else F.col("_row").getField(c).alias(c) for c in df.columns])
 
 
-def approx_distinct(df: DataFrame, keys: list, value, rsd: float = 0.02, out: str = "approx_distinct") -> DataFrame:
-    """Distinct count per group by HyperLogLog++, within relative standard deviation ``rsd``."""
-    return df.groupBy(*[_c(k) for k in keys]).agg(F.approx_count_distinct(_c(value), rsd).alias(out))
+def approx_distinct(df: DataFrame, keys: list, value, lg_k: int = 12, out: str = "approx_distinct") -> DataFrame:
+    """Distinct count per group by an HLL sketch of ``2**lg_k`` cells, exact for a few values and
+    within about 2 % for many at the default size."""
+    sketch = F.hll_sketch_agg(_c(value), lg_k)
+    return df.groupBy(*[_c(k) for k in keys]).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias(out))
 
 
 def approx_quantiles(df: DataFrame, keys: list, value, probabilities: list[float], names: list[str], accuracy: int = 10000) -> DataFrame:

@@ -57,7 +57,9 @@ def _fits(df: DataFrame, field: Field) -> Column:
         if isinstance(source_type, T.StringType):
             return is_int32_text(c) if field.type == "int" else is_int64_text(c)
         return c.try_cast(field.type).isNotNull() & (c.try_cast(field.type) == c)
-    return F.lit(True)
+    if field.type in ("string", source_type.simpleString()):
+        return F.lit(True)
+    return c.try_cast(field.type).isNotNull()
 
 
 def first_failure(df: DataFrame, fields: list[Field]) -> Column:

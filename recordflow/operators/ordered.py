@@ -30,6 +30,15 @@ def _slices(df: DataFrame, keys: list[str], order: list[str], partitions: int |
     return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
 
+def _join_slices(local: DataFrame, per_slice: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to each row the columns held per key and slice; null keys match each other."""
+    other = per_slice.withColumnsRenamed({c: f"_of_{c}" for c in [*keys, "_slice"]})
+    same = F.col("_slice") == F.col("_of__slice")
+    for k in keys:
+        same = same & col(k).eqNullSafe(col(f"_of_{k}"))
+    return local.join(other, same, "left")
+
+
 def next_within_key(
     df: DataFrame,
     keys: list[str],
@@ -56,7 +65,7 @@ def next_within_key(
     )
     by_slice = Window.partitionBy(*key_cols).orderBy("_slice")
     following = firsts.select(*keys, "_slice", F.lead("_first").over(by_slice).alias("_following"))
-    joined = local.join(following, [*keys, "_slice"], "left")
+    joined = _join_slices(local, following, keys)
     fixed = [
         F.when(F.col("_last"), F.col("_following").getField(c)).otherwise(F.col(prefix + c)).alias(prefix + c)
         for c in take
@@ -91,8 +100,23 @@ def prior_max_within_key(
     per_slice = ranged.groupBy(*key_cols, "_slice").agg(F.max("_value").alias("_slice_max"))
     earlier = Window.partitionBy(*key_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_slice.select(*keys, "_slice", F.max("_slice_max").over(earlier).alias("_carry"))
-    joined = local.join(carried, [*keys, "_slice"], "left")
+    joined = _join_slices(local, carried, keys)
     best = F.when(F.col("_carry").isNull(), F.col("_local")).when(F.col("_local").isNull(), F.col("_carry")).otherwise(
         F.greatest("_local", "_carry")
     )
     return joined.select(*[col(c) for c in df.columns], best.alias(out))
+
+
+def number_within_key(df: DataFrame, keys: list[str], order: list[str], out: str = "number", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: each row's 1-based place among the rows of its key in ``order``.
+
+    Rows are numbered within slices, and each slice adds the number of the key's rows in earlier ones.
+    Rows tied on every ordering column are numbered in any order.
+    """
+    key_cols = [col(k) for k in keys]
+    ranged = _slices(df, keys, order, partitions)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*key_cols, F.col("_slice")).orderBy(*[col(o) for o in order])))
+    per_slice = ranged.groupBy(*key_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*key_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counted = per_slice.select(*keys, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return _join_slices(local, counted, keys).select(*[col(c) for c in df.columns], (F.col("_before") + F.col("_local")).alias(out))

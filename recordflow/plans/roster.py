@@ -15,6 +15,7 @@ from recordflow.functions.render import render_record
 from recordflow.functions.strings import normalize_key, words
 from recordflow.operators import aggregates, flow, records, udx
 from recordflow.operators.conform import conform_roster, validation_outcomes
+from recordflow.operators.ordered import number_within_key
 from recordflow.operators.sql import sql_query
 from recordflow.plans.tables import read_table, typed_roster
 from recordflow.schema import CHARACTER_COLUMNS, RAW_ROSTER_AVRO
@@ -474,9 +475,9 @@ def combiner_team_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate reports
 
-def combiner_distinct_names_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def combiner_distinct_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct names per combiner by HyperLogLog++ (relative standard deviation ``rsd``)."""
-    return aggregates.approx_distinct(typed_roster(spark, data_dir), ["combiner"], "name", rsd=rsd, out="approx_names")
+    return aggregates.approx_distinct(typed_roster(spark, data_dir), ["combiner"], "name", out="approx_names")
 
 
 def first_episode_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -487,3 +488,24 @@ def first_episode_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
         typed, ["allegiance_key"], "firstApperanceEpisode", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], accuracy=accuracy
     )
     return out.select("allegiance_key", "n", "q25", "q50", "q75")
+
+
+TEAM_PAGES_SQL = "WITH " + CONFORMED_SQL + """, numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY combiner ORDER BY name, alternateForm, allegiance, firstApperanceSeason, firstApperanceEpisode) - 1) // 1000 + 1 AS page
+  FROM conformed)
+SELECT combiner, page, list(struct_pack(name, alternateForm, combiner, allegiance, firstApperanceSeason, firstApperanceEpisode)
+    ORDER BY name, alternateForm, allegiance, firstApperanceSeason, firstApperanceEpisode) AS members, count(*) AS n_members
+FROM numbered GROUP BY combiner, page"""
+
+
+def team_roster_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """The records of each combiner team in numbered pages of at most ``page_size``, ordered by name.
+
+    A team of any size is cut into pages without being gathered: records are numbered in range slices,
+    and only a page's records meet in one cell."""
+    typed = typed_roster(spark, data_dir)
+    numbered = number_within_key(typed, ["combiner"], [c for c in typed.columns if c != "combiner"])
+    page = F.floor((F.col("number") - 1) / page_size) + 1
+    members = F.array_sort(F.collect_list(F.struct(*typed.columns)))
+    pages = numbered.withColumn("page", page).groupBy("combiner", "page").agg(members.alias("members"))
+    return pages.withColumn("n_members", F.size("members").cast("bigint"))

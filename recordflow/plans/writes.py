@@ -34,8 +34,7 @@ def write_partitioned_roster(spark: SparkSession, typed: DataFrame, path: str) -
     replaces the previous one for readers; no earlier file is overwritten or deleted."""
     table = VersionedTable(spark, path)
     table.commit(typed, partition_by="firstApperanceSeason")
-    back = table.read()
-    return back.select(*[F.col(c).cast("int").alias(c) if c.startswith("firstApperance") else F.col(c) for c in CHARACTER_COLUMNS])
+    return table.read(schema=CHARACTER_DDL).select(*CHARACTER_COLUMNS)
 
 
 def roster_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.functions.render import render_record
+from recordflow.schema import col
 from recordflow.sources.csv import EXACT_CSV_OPTIONS
 
 # Written for a null field by the quoted CSV writer and read back as null; the empty string stays
@@ -20,10 +22,14 @@ CSV_NULL_MARKER = "\\N"
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> str:
-    """Write Parquet, optionally partitioned by columns (one folder per value)."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    """Write Parquet, optionally partitioned by columns (one folder per value).
+
+    Rows of one partition value are brought together first, so that the number of files follows the
+    data; Spark still splits a large value over several tasks."""
+    columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    writer = (df.hint("rebalance", *columns) if columns else df).write.mode(mode)
+    if columns:
+        writer = writer.partitionBy(*columns)
     writer.parquet(path)
     return path
 
@@ -50,8 +56,13 @@ def sink_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "erro
     """Write CSV with a header at the top of every part file.
 
     Every field is quoted with inner quotes doubled; outer blanks are kept; a null is written as
-    the marker ``\\N`` so it reads back as null while the empty string reads back empty.
+    the marker ``\\N`` so it reads back as null while the empty string reads back empty. A text that
+    equals the marker fails the write, as it could not be told from a null.
     """
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            c = col(field.name)
+            df = df.withColumn(field.name, F.when(c == CSV_NULL_MARKER, F.raise_error(F.lit(f"null marker as text in {field.name}"))).otherwise(c))
     opts = dict(EXACT_CSV_OPTIONS)
     opts.pop("multiLine")
     opts.update({"quoteAll": str(quote_all).lower(), "nullValue": CSV_NULL_MARKER})

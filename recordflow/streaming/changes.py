@@ -6,14 +6,13 @@ default: each run processes everything that has arrived and stops, which is also
 incremental batch job is run again and again over a growing input.
 
 * ``dedup_stream``: each change id once, copies dropped across batches and restarts (the seen ids
-  are kept in the state store; a ``horizon`` bounds that state when copies are known to arrive
-  within it).
-* ``latest_stream``: the newest change per name, kept by a streaming aggregation whose state holds
-  one row per name; each micro-batch's updated names are appended to a merge-on-read table.
+  are kept in the state store).
+* ``latest_stream``: the newest change per name; each micro-batch's newest changes are appended to a
+  merge-on-read table.
 * ``upsert_stream``: each micro-batch of changes merged into the roster table, a change applied
   only when newer than every change already applied to its name.
-* ``hourly_counts_stream``: distinct changes per event-time hour and operation, with a watermark
-  that admits changes up to the stated lateness; updated counts are appended as windows change.
+* ``hourly_counts_stream``: distinct changes per event-time hour and operation, however late they
+  arrive; each micro-batch appends its own counts, which are summed on read.
 
 The tables are :class:`~recordflow.streaming.logtable.MergeOnReadTable`: a micro-batch writes only
 its own rows, and readers fold the log into the last compacted state, so the cost of a batch does
@@ -28,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.aggregates import latest_per_key
 from recordflow.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_ROSTER_COLUMNS
-from recordflow.streaming.logtable import EPOCH, MergeOnReadTable
+from recordflow.streaming.logtable import MergeOnReadTable
 
 # Columns that record, per name, the change last applied to it.
 APPLIED_AT = "_applied_at"
@@ -58,16 +57,11 @@ def dedup_stream(
     source_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Write each change id once to a Parquet sink (exactly once, through the checkpoint)."""
-    changes = read_change_stream(spark, source_dir, max_files_per_trigger)
-    if horizon:
-        changes = changes.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(["change_id"])
-    else:
-        changes = changes.dropDuplicates(["change_id"])
+    changes = read_change_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["change_id"])
     return _run(changes.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint_dir, available_now)
 
 
@@ -94,15 +88,11 @@ def latest_stream(
 ) -> StreamingQuery:
     """Keep the newest change per name (greatest ``changed_at``, then ``change_id``) in a table.
 
-    The streaming aggregation's state holds one row per name, so a late change older than the
-    kept one never replaces it; each micro-batch appends only its updated names to the table."""
+    Each micro-batch appends the newest change of each of its names; the table's merge keeps the
+    newest of all, so a late change never replaces a newer one."""
     changes = read_change_stream(spark, source_dir, max_files_per_trigger)
-    picked = changes.groupBy("Name").agg(
-        F.max_by(F.struct(*CHANGE_COLUMNS), F.struct("changed_at", "change_id")).alias("_row")
-    )
-    updates = picked.select(*[F.col("_row").getField(c).alias(c) for c in CHANGE_COLUMNS])
     table = latest_table(spark, table_dir, compact_every)
-    return _run(updates.writeStream.outputMode("update").foreachBatch(lambda b, e: table.append(b, e)), checkpoint_dir, available_now)
+    return _run(changes.writeStream.foreachBatch(lambda b, e: table.append(_newest_per_name(None, b), e)), checkpoint_dir, available_now)
 
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -185,14 +175,16 @@ def read_roster_table(spark: SparkSession, table_dir: str) -> DataFrame:
 HOURLY_SCHEMA = "window_start TIMESTAMP, op STRING, n BIGINT"
 
 
-def _newest_counts(state: DataFrame | None, pending: DataFrame) -> DataFrame:
-    rows = pending if state is None else state.unionByName(pending)
-    return latest_per_key(rows, ["window_start", "op"], [EPOCH])
+def _summed_counts(state: DataFrame | None, pending: DataFrame) -> DataFrame:
+    rows = pending.select("window_start", "op", "n")
+    if state is not None:
+        rows = state.select("window_start", "op", "n").unionByName(rows)
+    return rows.groupBy("window_start", "op").agg(F.sum("n").alias("n"))
 
 
 def hourly_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> MergeOnReadTable:
-    """The per-hour counts table: each window's count from the latest epoch that updated it."""
-    return MergeOnReadTable(spark, table_dir, HOURLY_SCHEMA, _newest_counts, compact_every=compact_every)
+    """The per-hour counts table: each hour's counts summed over all micro-batches."""
+    return MergeOnReadTable(spark, table_dir, HOURLY_SCHEMA, _summed_counts, compact_every=compact_every)
 
 
 def hourly_counts_stream(
@@ -200,22 +192,23 @@ def hourly_counts_stream(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    lateness: str = "21 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     compact_every: int = 8,
 ) -> StreamingQuery:
     """Distinct changes per UTC event hour and operation.
 
-    Copies are dropped by change id; windows and seen ids stay in state until the watermark,
-    ``lateness`` behind the newest event time, passes them, so every change arriving at most that
-    late is counted. Each micro-batch appends its updated window counts to the table."""
-    changes = read_change_stream(spark, source_dir, max_files_per_trigger).withWatermark("changed_at", lateness)
-    distinct = changes.dropDuplicates(["change_id", "changed_at"])
-    counts = distinct.groupBy(F.window("changed_at", "1 hour"), "op").agg(F.count(F.lit(1)).alias("n"))
-    updates = counts.select(F.col("window.start").alias("window_start"), "op", "n")
+    Copies are dropped by change id, whose seen values stay in the state store. Each micro-batch
+    appends the counts of its new changes, and readers sum them, so a change counts however late it
+    arrives."""
+    distinct = read_change_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["change_id"])
     table = hourly_table(spark, table_dir, compact_every)
-    return _run(updates.writeStream.outputMode("update").foreachBatch(lambda b, e: table.append(b, e)), checkpoint_dir, available_now)
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy(F.window("changed_at", "1 hour"), "op").agg(F.count(F.lit(1)).alias("n"))
+        table.append(counts.select(F.col("window.start").alias("window_start"), "op", "n"), epoch)
+
+    return _run(distinct.writeStream.foreachBatch(count), checkpoint_dir, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.sources.sinks import sink_parquet
 from recordflow.storage import list_names, write_marker
 
 
@@ -55,13 +56,16 @@ class VersionedTable:
         committed = self._committed()
         return max(committed) if committed else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table at ``version`` (default: the current one), or None when nothing is committed."""
+    def read(self, version: int | None = None, schema: str | None = None) -> DataFrame | None:
+        """The table at ``version`` (default: the current one), or None when nothing is committed.
+
+        An empty partitioned table has no files to take a schema from, so it needs ``schema``."""
         committed = self._committed()
         version = (max(committed) if committed else None) if version is None else version
         if version is None or version not in committed:
             return None
-        return self.spark.read.parquet(self._data(version, committed[version]))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self._data(version, committed[version]))
 
     def commit(self, df: DataFrame, version: int | None = None, partition_by=None) -> bool:
         """Write ``df`` as ``version`` (default: the next one) and commit it; False when that
@@ -72,9 +76,6 @@ class VersionedTable:
         if current is not None and version <= current:
             return False
         attempt = new_attempt()
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-        writer.parquet(self._data(version, attempt))
+        sink_parquet(df, self._data(version, attempt), partition_by)
         write_marker(self.spark, f"{self.path}/_commits/{version}-{attempt}")
         return True
