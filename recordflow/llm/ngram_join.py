@@ -194,7 +194,7 @@ def near_duplicates(df: DataFrame, row_id: str = "doc_id", text: str = "text", s
     sets = stored(map_texts(docs, sketch, {"n_shingles": "bigint", "same": "binary", "sample": "array<bigint>"}, carry=["doc"]), "join_sets")
     filled = sets.filter("n_shingles > 0 AND doc IS NOT NULL")
     first = filled.groupBy("same").agg(F.min("doc").alias("first"))
-    distinct = filled.join(first.select(F.col("first").alias("doc")), "doc", "left_semi")
+    distinct = stored(filled.join(first.select(F.col("first").alias("doc")), "doc", "left_semi"), "join_distinct")
 
     grouped = connected_components(_candidates(distinct, percent)).select(F.col("node").alias("doc"), F.col("component").alias("group"))
     grouped = stored(grouped.join(distinct.select("doc", "n_shingles").dropDuplicates(["doc"]), "doc"), "join_groups")
