@@ -210,9 +210,13 @@ class ByteBpe:
         ids = flat[np.repeat(begins[which] - ends[:-1], n) + np.arange(ends[-1])]
         return ids, ends[np.searchsorted(cuts[:-1], texts.offsets)]
 
-    def decode(self, ids: np.ndarray) -> pa.Array:
-        """The bytes of each id."""
-        return self.tokens.take(pa.array(ids.astype(np.int64)))
+    def decode(self, ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+        """The bytes that the ids between offsets stand for."""
+        pieces = self.tokens.take(pa.array(ids.astype(np.int64)))
+        _, starts, data = pieces.buffers()
+        cuts = np.frombuffer(starts, np.int64)[: len(pieces) + 1][begins] if len(pieces) else begins * 0
+        parts = [None, pa.py_buffer(cuts), data if data is not None else pa.py_buffer(b"")]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins) - 1, parts).cast(pa.binary())
 
 
 def _shared_coder(spark: SparkSession, ranks_path: str):
@@ -233,12 +237,15 @@ def _packed(values: np.ndarray, offsets: np.ndarray, item: int) -> pa.Array:
     ).cast(pa.binary())
 
 
-def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", carry: Sequence[str] = ("doc_id",), offsets: bool = False) -> DataFrame:
+def encode_texts(
+    df: DataFrame, ranks_path: str, text: str = "text", carry: Sequence[str] = ("doc_id",), offsets: bool = False, decoded: bool = False
+) -> DataFrame:
     """Encode every whole text, without special tokens.
 
     Adds ``n_tokens`` and ``token_ids``, the ids as little-endian unsigned 32-bit integers in one
     binary value. With ``offsets`` it also adds ``token_ends`` in the same form: the byte position
-    in the text where each token ends, which maps token ranges back to the text. Null and empty
+    in the text where each token ends, which maps token ranges back to the text. With ``decoded`` it
+    adds the bytes that the ids decode to, to verify them in the same pass. Null and empty
     texts have no tokens. Columns in ``carry`` are kept; new ones replace those of the same name.
     """
     coder = _shared_coder(df.sparkSession, ranks_path)
@@ -251,9 +258,11 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", carry: Sequ
             sizes = np.diff(np.frombuffer(own.tokens.buffers()[1], np.int64)[: len(own.tokens) + 1])
             ends = np.cumsum(sizes[ids]) - np.repeat(texts.offsets[:-1], np.diff(begins))
             made["token_ends"] = _packed(ends.astype("<u4"), begins, 4)
+        if decoded:
+            made["decoded"] = own.decode(ids, begins)
         return made
 
-    schema = {"n_tokens": "bigint", "token_ids": "binary"} | ({"token_ends": "binary"} if offsets else {})
+    schema = {"n_tokens": "bigint", "token_ids": "binary"} | ({"token_ends": "binary"} if offsets else {}) | ({"decoded": "binary"} if decoded else {})
     return map_texts(df, encode, schema, text, carry)
 
 
@@ -276,11 +285,7 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", to: str =
                 column = rows.column("__ids").fill_null(b"").cast(pa.large_binary())
                 ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in column.to_pylist()]))).astype(np.int64)
                 all_ids = np.frombuffer(b"".join(column.to_pylist()), "<u4")
-                pieces = own.decode(all_ids)
-                _, starts, data = pieces.buffers()
-                cuts = np.frombuffer(starts, np.int64)[: len(pieces) + 1][ends] if len(pieces) else ends * 0
-                decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(cuts), data if data is not None else pa.py_buffer(b"")])
-                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in kept], decoded.cast(pa.binary())], names=[*kept, to])
+                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in kept], own.decode(all_ids, ends)], names=[*kept, to])
 
     return source.mapInArrow(run, StructType([source.schema[c] for c in kept] + [StructField(to, BinaryType())]))
 
@@ -294,7 +299,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    decoded = decode_ids(encode_texts(docs, path), path)
+    decoded = encode_texts(docs, path, decoded=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

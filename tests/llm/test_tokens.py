@@ -56,6 +56,8 @@ def test_round_trip_and_offsets(docs, texts, library):
     encoded = encode_texts(docs, RANKS, carry=["doc_id", "n_tokens", "size"], offsets=True)
     rows = {r.doc_id: r for r in decode_ids(encoded, RANKS).collect()}
     assert len(rows) == len(texts)
+    at_once = {r.doc_id: bytes(r.decoded) for r in encode_texts(docs, RANKS, decoded=True).collect()}
+    assert at_once == {i: (t or "").encode() for i, t in texts}
     for i, text in texts:
         data, ids = (text or "").encode(), np.frombuffer(rows[i].token_ids, "<u4")
         ends = np.frombuffer(rows[i].token_ends, "<u4").tolist()
