@@ -72,7 +72,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     A prefix filter over the samples: with elements in one order for all, rare ones first, two lists
     that share at least c elements share one outside the last c - 1 of each list.
     """
-    keys = sets.select("doc", "n_shingles", F.explode("sample").alias("key"))
+    keys = sets.select("doc", F.explode("sample").alias("key"))
     frequency = keys.groupBy("key").agg(F.count("*").alias("frequency")).filter("frequency > 1")
     frequency = stored(frequency, "join_frequencies")
     n = F.col("n_shingles")
@@ -80,9 +80,11 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     # Sets whose partners are all sampled whole overlap by the threshold itself.
     whole = F.ceil(n * percent / 100)
     overlap = F.when(n <= SAMPLE * percent // 100, whole).otherwise(sure_overlap(percent))
+    # Kept apart from the keys, of which there are many for each document.
+    least = stored(sets.groupBy("doc").agg(F.min(F.least(overlap, listed)).alias("least")), "join_overlaps")
     order = Window.partitionBy("doc").orderBy(F.desc("frequency"), F.desc("key"))
-    keys = keys.join(frequency, "key").withColumn("from_last", F.row_number().over(order))
-    keys = stored(keys.filter(F.col("from_last") >= F.least(overlap, listed)).select("key", "doc"), "join_keys")
+    keys = keys.join(frequency, "key").withColumn("from_last", F.row_number().over(order)).join(least, "doc")
+    keys = stored(keys.filter("from_last >= least").select("key", "doc"), "join_keys")
     first = keys.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     return keys.join(stored(first, "join_first"), "key").filter("doc != first").select("doc", "first").distinct()
 
@@ -194,12 +196,15 @@ def near_duplicates(df: DataFrame, row_id: str = "doc_id", text: str = "text", s
     sets = stored(map_texts(docs, sketch, {"n_shingles": "bigint", "same": "binary", "sample": "array<bigint>"}, carry=["doc"]), "join_sets")
     filled = sets.filter("n_shingles > 0 AND doc IS NOT NULL")
     first = filled.groupBy("same").agg(F.min("doc").alias("first"))
+    first = stored(first, "join_representatives")
     distinct = stored(filled.join(first.select(F.col("first").alias("doc")), "doc", "left_semi"), "join_distinct")
 
     grouped = connected_components(_candidates(distinct, percent)).select(F.col("node").alias("doc"), F.col("component").alias("group"))
     grouped = stored(grouped.join(distinct.select("doc", "n_shingles").dropDuplicates(["doc"]), "doc"), "join_groups")
     blocks = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    links = stored(_verified(docs, grouped.join(blocks, "group").select("doc", "group", "blocks"), size, percent), "join_links")
+    # Few documents have candidates: written first, so that Spark need not shuffle all texts to find them.
+    grouped = stored(grouped.join(blocks, "group").select("doc", "group", "blocks"), "join_blocks")
+    links = stored(_verified(docs, grouped, size, percent), "join_links")
     components = connected_components(links)
 
     named = first.join(components.withColumnRenamed("node", "first"), "first", "left").select("same", F.coalesce("component", "first").alias("component_id"))
