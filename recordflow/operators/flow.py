@@ -1,57 +1,41 @@
-"""Composing transforms: branching one input into several chains, and routing rows to tags.
+"""One input feeding several outputs: branches counted side by side, and rows routed to tags.
 
-Branches that filter one input differently each scan it again unless the input is cached, so
-``branches`` can persist the shared input and always releases it when the block ends.
+Each of these reads its input once, however many outputs there are. An output on its own is the
+result filtered by its tag.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from functools import reduce
+from operator import and_, or_
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.schema import col
 
-def branch_outputs(df: DataFrame, *chains) -> list[DataFrame]:
-    """Feed one DataFrame to several chains of transforms; one result per chain.
 
-    A chain is a function ``DataFrame -> DataFrame`` or a list of them applied in order.
+def branch_counts(df: DataFrame, key: str, branches: dict[str, Column]) -> DataFrame:
+    """Rows per key in several branches of one input: ``{output column: condition}``.
+
+    Only keys that occur in every branch are returned, as an inner join of the branches would do;
+    null keys are not.
+    """
+    rows = df.filter(col(key).isNotNull() & reduce(or_, branches.values()))
+    counts = rows.groupBy(col(key)).agg(*[F.count_if(condition).alias(name) for name, condition in branches.items()])
+    return counts.filter(reduce(and_, [col(name) > 0 for name in branches]))
+
+
+def route_outputs(df: DataFrame, routes: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Route rows to tagged outputs, ``{tag: (condition, value)}``, as one ``tag, value`` table.
+
+    Routes may overlap; a row that meets no condition appears in no output. Values become text.
     """
-    outputs = []
-    for chain in chains:
-        steps = chain if isinstance(chain, (list, tuple)) else [chain]
-        out = df
-        for step in steps:
-            out = out.transform(step)
-        outputs.append(out)
-    return outputs
-
-
-@contextmanager
-def shared_input(df: DataFrame, persist: bool = True, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-    """Persist ``df`` for the branches built and run inside the block; release it afterwards."""
-    held = df.persist(level) if persist else df
-    try:
-        yield held
-    finally:
-        if persist:
-            held.unpersist()
-
-
-def route_outputs(df: DataFrame, routes: dict[str, tuple[Column, Column]]) -> dict[str, DataFrame]:
-    """Route rows to tagged outputs: ``{tag: (condition, value)}``. Routes may overlap; a row
-    that meets no condition appears in no output."""
-    return {tag: df.filter(cond).select(value.alias("value")) for tag, (cond, value) in routes.items()}
-
-
-def tagged_union(routed: dict[str, DataFrame]) -> DataFrame:
-    """All routed outputs as one ``tag, value`` table."""
-    frames = [out.select(F.lit(tag).alias("tag"), F.col("value").cast("string").alias("value")) for tag, out in routed.items()]
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+    routed = [
+        F.when(condition, F.struct(F.lit(tag).alias("tag"), value.cast("string").alias("value")))
+        for tag, (condition, value) in routes.items()
+    ]
+    return df.select(F.inline(F.filter(F.array(*routed), lambda r: r.isNotNull())))
 
 
 def route_by_tag(df: DataFrame, tag: Column) -> DataFrame:

@@ -98,14 +98,20 @@ def _same_key(frame: pd.DataFrame, keys: list[str], row: pd.Series) -> pd.Series
     return same
 
 
-def merge_sorted_runs(df: DataFrame, keys: list[str], merge_fn: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
+def merge_sorted_runs(
+    df: DataFrame,
+    keys: list[str],
+    merge_fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema,
+    combine_fn: Callable[[pd.DataFrame], pd.DataFrame],
+) -> DataFrame:
     """Shuffle ``df`` by ``keys`` and call ``merge_fn`` on batches that hold whole keys.
 
     Rows are sorted by key within each partition, so a key's rows are contiguous; the rows of the
     key that ends a batch are carried into the next one. ``merge_fn`` gets a pandas DataFrame of
     complete keys and returns one output row per key, vectorised (one Python call per batch, not
-    per key). Memory holds one batch plus the carried key; use it to merge partial results, whose
-    number per key is bounded by the number of tasks that produced them.
+    per key). ``combine_fn`` merges what is carried into one row of the input's own layout, so a
+    key with any number of rows costs each of them once and memory holds one batch.
     """
     out_schema = as_struct(schema)
 
@@ -118,7 +124,7 @@ def merge_sorted_runs(df: DataFrame, keys: list[str], merge_fn: Callable[[pd.Dat
                 continue
             tail = _same_key(batch, keys, batch.iloc[-1])
             first_tail = int(tail.to_numpy().argmax())
-            carry = batch.iloc[first_tail:]
+            carry = combine_fn(batch.iloc[first_tail:])[batch.columns]
             done = batch.iloc[:first_tail]
             if len(done):
                 yield merge_fn(done)[out_schema.names]
@@ -135,21 +141,22 @@ def udf_group_reduce(
     reduce_fn: Callable[[pd.DataFrame], pd.DataFrame],
     merge_fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema,
-    salt: int = 1,
+    salt: int | None = None,
 ) -> DataFrame:
     """Gather each key's records and reduce them, vectorised and safe for hot keys.
 
     Records are shuffled to the task of their key (and of one of ``salt`` sub-groups, drawn at
-    random so that even a hot key made of identical records is spread over ``salt`` tasks) and
-    sorted by key there. Spark reruns the whole stage when a task of such a shuffle is retried, so
+    random so that even a hot key made of identical records is spread over ``salt`` tasks; by default
+    as many as the session has shuffle partitions) and sorted by key there. Spark reruns the whole stage when a task of such a shuffle is retried, so
     the draw never loses or repeats a record.
     ``reduce_fn`` gets batches of those records and returns partial results, one row per key of
     the batch; ``merge_fn`` combines the partials of one key, which may come from several batches
-    and sub-groups, and must be associative and commutative. Both take and return pandas
+    and sub-groups, and must be associative and commutative. A task sends on one partial per key. Both take and return pandas
     DataFrames whose first columns are the keys, in the layout of ``schema``.
     """
     out_schema = as_struct(schema)
     key_cols = [col(k) for k in keys]
+    salt = salt or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if salt > 1:
         spread = (F.rand(seed=7) * F.lit(salt)).cast("int")
         gathered = df.repartition(*key_cols, spread).sortWithinPartitions(*key_cols)
@@ -157,12 +164,23 @@ def udf_group_reduce(
         gathered = df.repartition(*key_cols).sortWithinPartitions(*key_cols)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
         for batch in batches:
-            if len(batch):
-                yield reduce_fn(batch)[out_schema.names]
+            if batch.empty:
+                continue
+            partial = reduce_fn(batch)[out_schema.names]
+            if held is not None:
+                partial = merge_fn(pd.concat([held, partial], ignore_index=True))[out_schema.names]
+            # Records are sorted by key, so only the last key can go on in the next batch.
+            last = _same_key(partial, keys, batch.iloc[-1])
+            held = partial[last]
+            if not last.all():
+                yield partial[~last]
+        if held is not None:
+            yield held
 
     partial = gathered.mapInPandas(partials, out_schema)
-    return merge_sorted_runs(partial, keys, merge_fn, out_schema)
+    return merge_sorted_runs(partial, keys, merge_fn, out_schema, merge_fn)
 
 
 def udf_group_apply(
@@ -239,7 +257,7 @@ def udaf_combine(df: DataFrame, key: str, inputs: list[str], fn: CombineFn, key_
         merged = fn.merge(group)
         return fn.extract(merged).reset_index().rename(columns={"_key": key})
 
-    return merge_sorted_runs(accs, ["_key"], finish, out_schema)
+    return merge_sorted_runs(accs, ["_key"], finish, out_schema, lambda group: fn.merge(group).reset_index())
 
 
 def _quote(name: str) -> str:

@@ -19,7 +19,7 @@ from recordflow.operators.ordered import next_within_key, prior_max_within_key
 from recordflow.operators.sketches import frequent_items
 from recordflow.plans.tables import distinct_changes, read_table
 from recordflow.schema import CHANGE_COLUMNS, RAW_ROSTER_COLUMNS
-from recordflow.storage import job_dir
+from recordflow.storage import job_dir, stored
 from recordflow.streaming.table import VersionedTable
 
 # One row per change id in DuckDB (copies are exact, so any one will do).
@@ -291,13 +291,15 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
 
     Per name with a change, its newest change decides: an upsert gives one row of its values, a
     delete none. Names without changes keep their distinct base rows; rows with a null name are
-    kept once per distinct row. The base is joined to the changed names only by an anti join, so
-    neither side is ever gathered by name.
+    kept once per distinct row. The feed is read once: its newest changes, one per name, are
+    written to the shared folder. Rows without a name skip the join, where they would all meet in
+    one task.
     """
-    latest = latest_changes(changes)
+    latest = stored(latest_changes(changes), "latest_changes")
     upserts = latest.filter(F.col("op") == "upsert").select(*RAW_ROSTER_COLUMNS)
-    unchanged = base.select(*RAW_ROSTER_COLUMNS).distinct().join(latest.select("Name"), "Name", "left_anti")
-    return unchanged.select(*RAW_ROSTER_COLUMNS).unionByName(upserts)
+    rows = base.select(*RAW_ROSTER_COLUMNS)
+    unchanged = rows.filter(F.col("Name").isNotNull()).join(latest.select("Name"), "Name", "left_anti")
+    return unchanged.unionByName(rows.filter(F.col("Name").isNull())).distinct().unionByName(upserts)
 
 
 def roster_change_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

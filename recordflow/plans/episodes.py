@@ -126,7 +126,7 @@ def title_word_routes(spark: SparkSession, data_dir: str, cutoff: int = TITLE_WO
     eps = read_table(spark, data_dir, "episodes").filter(F.col("title").isNotNull())
     ws = eps.select(F.explode(words("title")).alias("word"))
     size = F.length("word")
-    routed = flow.route_outputs(
+    return flow.route_outputs(
         ws,
         {
             "short": (size <= cutoff, F.col("word")),
@@ -134,7 +134,6 @@ def title_word_routes(spark: SparkSession, data_dir: str, cutoff: int = TITLE_WO
             "marked": (F.col("word").startswith(marker), F.col("word")),
         },
     )
-    return flow.tagged_union(routed)
 
 
 def _with_both(body: str) -> str:

@@ -159,15 +159,15 @@ def _add_counts(partials: pd.DataFrame) -> pd.DataFrame:
     return partials.groupby("combiner", sort=False, dropna=False)["n"].sum().reset_index()
 
 
-def combiner_grouped_counts(spark: SparkSession, data_dir: str, salt: int = 8) -> DataFrame:
+def combiner_grouped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters per combiner, by gathering each key's records and counting them.
 
     Records travel to the task of their key, where they are counted batch by batch and the
-    partial counts added per key. Each key is spread over ``salt`` sub-groups first, so the hot
-    team is counted by several tasks at once.
+    partial counts added per key. Each key is spread over sub-groups first, so the hot team is
+    counted by all tasks at once.
     """
     typed = typed_roster(spark, data_dir).select("combiner", "name")
-    return udx.udf_group_reduce(typed, ["combiner"], _count_rows, _add_counts, "combiner string, n bigint", salt=salt)
+    return udx.udf_group_reduce(typed, ["combiner"], _count_rows, _add_counts, "combiner string, n bigint")
 
 
 COUNT_LABELS_SQL = _with("""
@@ -247,21 +247,11 @@ USING (combiner)""")
 
 
 def faction_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per combiner, rows counted in a 'Vanguard' branch and a 'Marauder' branch of one input,
-    joined on combiner (combiners present in both branches only)."""
-
-    def count_faction(name: str, out: str):
-        return [
-            lambda df: df.filter(F.col("allegiance") == name),
-            lambda df: df.groupBy("combiner").agg(F.count(F.lit(1)).alias(out)),
-        ]
-
-    vanguard, marauder = flow.branch_outputs(
-        typed_roster(spark, data_dir).select("combiner", "allegiance"),
-        count_faction("Vanguard", "n_vanguard"),
-        count_faction("Marauder", "n_marauder"),
-    )
-    return vanguard.join(marauder, "combiner", "inner")
+    """Per combiner, rows counted in a 'Vanguard' branch and a 'Marauder' branch of one input
+    (combiners present in both branches only)."""
+    faction = F.col("allegiance")
+    branches = {"n_vanguard": faction == "Vanguard", "n_marauder": faction == "Marauder"}
+    return flow.branch_counts(typed_roster(spark, data_dir), "combiner", branches)
 
 
 # ---------------------------------------------------------------- selections and rewrites

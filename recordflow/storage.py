@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -52,6 +52,17 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_dir(spark)}/recordflow/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a DataFrame to a fresh job folder and read it back.
+
+    Later steps then neither compute it again nor depend on the executors that did, and Spark knows
+    the table's size when it plans them. The folder stays until the shared folder is cleaned.
+    """
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

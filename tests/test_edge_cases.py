@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.csvline import csv_fields
 from recordflow.operators.conform import Field, conform
 from recordflow.operators.ordered import next_within_key, number_within_key
+from recordflow.plans.changes import apply_changes
 from recordflow.plans.roster import combiner_distinct_names_approx
 from recordflow.plans.tables import typed_roster
 from recordflow.plans.writes import CHARACTER_DDL, write_partitioned_roster
@@ -83,3 +84,26 @@ def test_partitioned_tables(spark, tmp_path):
     spark.range(10_000).withColumn("p", F.col("id") % 5).repartition(40).createOrReplaceTempView("many")
     sink_parquet(spark.table("many"), str(tmp_path / "parts"), partition_by="p")
     assert len(list((tmp_path / "parts").rglob("*.parquet"))) <= 10
+
+
+def test_changes_apply_to_rows_without_a_name_and_read_the_feed_once(spark):
+    raw = "Name string, AlternateForm string, Combiner string, allegiance string, FirstApperanceSeason bigint, FirstApperanceEpisode bigint"
+    # Made up for the test.
+    base = [("kept", "car"), ("kept", "car"), (None, "jet"), (None, "jet"), ("gone", "ship"), ("new form", "tank")]
+    feed = [(1, "gone", "delete", 5, None), (2, "new form", "upsert", 5, "truck"), (3, "new form", "upsert", 4, "late")]
+    roster = spark.createDataFrame([(n, f, None, None, 1, 1) for n, f in base], raw)
+    changes = spark.createDataFrame([(i, n, op, t, f) for i, n, op, t, f in feed], "change_id bigint, Name string, op string, at int, AlternateForm string").select(
+        "change_id", "Name", "op", F.timestamp_seconds("at").alias("changed_at"), F.timestamp_seconds("at").alias("ingested_at"), "AlternateForm",
+        F.lit(None).cast("string").alias("Combiner"), F.lit(None).cast("string").alias("allegiance"),
+        F.lit(1).cast("bigint").alias("FirstApperanceSeason"), F.lit(1).cast("bigint").alias("FirstApperanceEpisode"),
+    )
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    applied = apply_changes(roster, changes.mapInPandas(count, changes.schema))
+    assert sorted((r["Name"] or "", r["AlternateForm"]) for r in applied.collect()) == [("", "jet"), ("kept", "car"), ("new form", "truck")]
+    assert seen.value == len(feed)

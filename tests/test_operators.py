@@ -201,12 +201,33 @@ def test_route_outputs_overlap(spark):
             "marked": (F.col("w").startswith("MARKER"), F.col("w")),
         },
     )
-    got = sorted(tuple(r) for r in flow.tagged_union(routed).collect())
+    got = sorted(tuple(r) for r in routed.collect())
     assert got == [("long", "11"), ("marked", "MARKERword1"), ("short", "tenletters"), ("short", "x")]
-    with flow.shared_input(df) as held:
-        a, b = flow.branch_outputs(held, lambda d: d.filter("length(w) > 5"), [lambda d: d.filter("length(w) <= 5")])
-        assert a.count() + b.count() == 3
-    assert not df.is_cached
+
+
+def test_branch_counts_keep_keys_of_all_branches(spark):
+    rows = [("a", 1), ("a", 2), ("a", 2), ("b", 1), ("c", None), (None, 1), (None, 2), ("d", 3)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    counts = flow.branch_counts(df, "k", {"ones": F.col("v") == 1, "twos": F.col("v") == 2})
+    assert [tuple(r) for r in counts.collect()] == [("a", 1, 2)]
+
+
+def test_group_reduce_sends_one_partial_per_key_and_task(spark):
+    """However many batches a hot key fills, each of its rows is merged a bounded number of times."""
+    merged = spark.sparkContext.accumulator(0)
+
+    def count_batch(b: pd.DataFrame) -> pd.DataFrame:
+        return b.groupby("k", dropna=False, sort=False).size().rename("n").reset_index()
+
+    def add(b: pd.DataFrame) -> pd.DataFrame:
+        merged.add(len(b))
+        return b.groupby("k", dropna=False, sort=False)["n"].sum().reset_index()
+
+    df = spark.range(200_000).select(F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).alias("k"))
+    counts = udx.udf_group_reduce(df, ["k"], count_batch, add, "k string, n bigint", salt=4)
+    got = {r["k"]: r["n"] for r in counts.filter("n > 1").collect()}
+    assert got == {None: 180_000}
+    assert merged.value < 200_000
 
 
 def test_next_within_key_spreads_a_hot_key(spark):
