@@ -16,7 +16,7 @@ from recordflow.llm.mixing import mix_sources
 from recordflow.llm.ngram_join import near_duplicates
 from recordflow.llm.quality_rules import quality_verdicts
 from recordflow.llm.substring_dedup import remove_repeats
-from recordflow.llm.tables import stored
+from recordflow.storage import stored
 
 
 def _packed(docs: DataFrame, *columns: str) -> DataFrame:

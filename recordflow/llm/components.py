@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.tables import stored
+from recordflow.storage import stored
 
 #: Links that a task holds at once.
 _TASK_LINKS = 4_000_000

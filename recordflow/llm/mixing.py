@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.tables import stored
 from recordflow.llm.text import Texts, Words, map_texts
+from recordflow.storage import stored
 
 #: Source weights in order of the source's name, repeated over all sources.
 WEIGHTS = (1, 2, 3)

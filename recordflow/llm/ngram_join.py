@@ -16,12 +16,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.components import connected_components, local_roots
-from recordflow.llm.tables import stored
-from recordflow.llm.text import Texts, Words, map_texts, mix, ragged, sequence_hashes
+from recordflow.llm.text import Texts, Words, map_texts, mix, ragged, sequence_hashes, slices
+from recordflow.storage import stored
 
 NGRAM = 5
 PERCENT = 75
@@ -30,6 +30,7 @@ SAMPLE = 64
 #: Set elements in one block of a group; larger groups are compared block by block.
 BLOCK = 1 << 16
 _MATRIX = 1 << 25
+_SLOT_BITS = 26
 
 
 def ngram_sets(texts: Texts, size: int = NGRAM) -> list[np.ndarray]:
@@ -151,12 +152,37 @@ def group_links(docs: np.ndarray, sets: list[np.ndarray], left: np.ndarray, righ
     return local_roots(a, b)
 
 
+def _slot(column: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(column), 64 - _SLOT_BITS)
+
+
+def marked_slots(ids: DataFrame) -> np.ndarray:
+    """A table of bits, 64 to a number, in which the slots of the given ids are set.
+
+    Its size is fixed: the driver gets 16 MB at most, and each task 8 MB, however many ids there are.
+    """
+    slot = _slot(ids.columns[0])
+    bit = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
+    words = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (_SLOT_BITS - 6), np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
 def _verified(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within groups of candidates (``doc``, ``group``, ``blocks``)."""
-    chosen = docs.join(groups, "doc")
-    sets = map_texts(
-        chosen, lambda t: {"grams": pa.array([s.tobytes() for s in ngram_sets(t, size)], pa.binary())}, {"grams": "binary"}, "text", ["doc", "group", "blocks"]
-    )
+    wanted = docs.sparkSession.sparkContext.broadcast(marked_slots(groups.select("doc")))
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column("slot").to_numpy()
+            # Most texts have no candidates and go no further; the join drops those marked by chance.
+            batch = batch.filter(pa.array((wanted.value[slot >> 6] >> (slot & 63) & 1).astype(bool)))
+            for rows, texts in slices([batch], "text"):
+                sets = pa.array([s.tobytes() for s in ngram_sets(texts, size)], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("doc"), sets], names=["doc", "grams"])
+
+    sets = docs.select("doc", "text", _slot("doc").alias("slot")).mapInArrow(grams, "doc bigint, grams binary").join(groups, "doc")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     pairs = (
         sets.withColumn("own", own)
@@ -202,7 +228,6 @@ def near_duplicates(df: DataFrame, row_id: str = "doc_id", text: str = "text", s
     grouped = connected_components(_candidates(distinct, percent)).select(F.col("node").alias("doc"), F.col("component").alias("group"))
     grouped = stored(grouped.join(distinct.select("doc", "n_shingles").dropDuplicates(["doc"]), "doc"), "join_groups")
     blocks = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    # Few documents have candidates: written first, so that Spark need not shuffle all texts to find them.
     grouped = stored(grouped.join(blocks, "group").select("doc", "group", "blocks"), "join_blocks")
     links = stored(_verified(docs, grouped, size, percent), "join_links")
     components = connected_components(links)

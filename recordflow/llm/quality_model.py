@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.tables import stored
 from recordflow.llm.text import Texts, Words, map_texts, mix, once_per_worker, slices
+from recordflow.storage import stored
 
 BUCKETS = 1 << 15
 SIZE = 64

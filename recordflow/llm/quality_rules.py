@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.tables import stored
 from recordflow.llm.text import Texts, Words, hash_spans, map_texts, mix, once_per_worker, sequence_hashes, slices
+from recordflow.storage import stored
 
 ORDER = 5
 #: Cells of the stored model per order: at most 4 million entries of 8 bytes each.

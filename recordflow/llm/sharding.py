@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.tables import stored
+from recordflow.storage import stored
 
 SHARD_BYTES = 64 << 20
 #: Bits of the key's hash; rows of one key then split on bits of their position in the input.

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.llm.anchors import window_anchors
-from recordflow.llm.tables import stored
 from recordflow.llm.text import Texts, Words, mix, sequence_hashes, slices
+from recordflow.storage import stored
 
 WINDOW = 50
 SEED = 16

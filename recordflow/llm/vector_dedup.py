@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.components import connected_components, local_roots
-from recordflow.llm.tables import stored
 from recordflow.llm.text import once_per_worker
+from recordflow.storage import stored
 
 MIN_COSINE = 0.9
 PIVOTS = 128
