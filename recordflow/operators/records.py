@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.strings import concat_values
 from recordflow.schema import col
 
 
@@ -97,12 +98,7 @@ def key_by(df: DataFrame, *keys, sep: str | None = None) -> DataFrame:
     if len(parts) == 1:
         key = parts[0]
     elif sep is not None:
-        pieces = []
-        for i, p in enumerate(parts):
-            if i:
-                pieces.append(F.lit(sep))
-            pieces.append(p.cast("string"))
-        key = F.concat(*pieces)
+        key = concat_values(*parts, sep=sep)
     else:
         key = F.struct(*parts)
     return df.select(key.alias("key"), F.struct(*[col(c) for c in df.columns]).alias("value"))

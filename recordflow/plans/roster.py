@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.render import render_record
-from recordflow.functions.strings import normalize_key, words
+from recordflow.functions.strings import concat_values, equals_ignore_case, normalize_key, words
 from recordflow.operators import aggregates, flow, records, udx
 from recordflow.operators.conform import conform_roster, validation_outcomes
 from recordflow.operators.ordered import number_within_key
@@ -295,8 +295,8 @@ def allegiance_messages(spark: SparkSession, data_dir: str, faction: str = "Vang
     typed = typed_roster(spark, data_dir)
     return records.expand_rows(
         typed,
-        F.lower(F.col("allegiance")) == F.lower(F.lit(faction)),
-        [F.concat(F.col("name"), F.lit(" is a " + faction)), F.concat(F.col("name"), F.lit(" is awesome"))],
+        equals_ignore_case("allegiance", faction),
+        [concat_values("name", F.lit(" is a " + faction)), concat_values("name", F.lit(" is awesome"))],
         ["We do not talk about the others"],
         out="message",
     )
