@@ -1,28 +1,29 @@
 """Quality rules: plain counts over a text, and its perplexity under a model of the whole corpus.
 
 The model is an interpolated modified Kneser-Ney model over the bytes of UTF-8 text, one for all
-languages. Spark counts its n-grams over every text and computes their probabilities; the result is
-folded into a fixed number of hash cells, kept as sorted arrays, so its size is bounded whatever the
-corpus holds. A text is rejected when its perplexity leaves the band of its language: too low for
-boilerplate and mechanical repetition, too high for garbled text.
+languages. Every occurrence of an n-gram is judged by all the others, so that one which occurs
+nowhere else falls back to shorter ones. The model is a table with a row for each n-gram, as large as
+the corpus makes it; texts are scored in parts, each joined with the n-grams that it holds. A text is
+rejected when its perplexity leaves the band of its language: too low for boilerplate and mechanical
+repetition, too high for garbled text.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from recordflow.llm.text import Texts, Words, hash_spans, map_texts, mix, once_per_worker, sequence_hashes, slices
+from recordflow.llm.text import Texts, Words, hash_spans, mix, sequence_hashes, slices
 from recordflow.storage import stored
 
 ORDER = 5
-#: Cells of the stored model per order: at most 4 million entries of 8 bytes each.
-CELL_BITS = 22
+#: Text bytes that are scored together.
+PART_BYTES = 32 << 20
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 _FLUSH = 2_000_000
@@ -62,47 +63,12 @@ def count_grams(df: DataFrame, text: str = "text") -> DataFrame:
     return source.mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _cell(gram: np.ndarray) -> np.ndarray:
-    return (mix(gram.astype(np.uint64)) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+def ngram_costs(counts: DataFrame) -> DataFrame:
+    """What each n-gram's last byte costs after the others: ``gram``, ``cost``, from ``count_grams``.
 
-
-class PerplexityModel:
-    """Log probabilities of n-grams, by order, as sorted arrays of hash cells."""
-
-    def __init__(self, orders: list[tuple[np.ndarray, np.ndarray, float]]):
-        #: For each order from 1: cells, log probabilities, and the mean cost of falling back from it.
-        self.orders = orders
-        self._spread: dict[int, np.ndarray] = {}
-
-    def _values(self, order: int) -> np.ndarray:
-        """An order's log probabilities by cell (NaN: unseen), for lookups without a search: 16 MB."""
-        if order not in self._spread:
-            cells, values, _ = self.orders[order - 1]
-            self._spread[order] = np.full(1 << CELL_BITS, np.nan, np.float32)
-            self._spread[order][cells] = values
-        return self._spread[order]
-
-    def log_probabilities(self, texts: Texts) -> np.ndarray:
-        """Of each byte after those before it; unseen n-grams fall back to shorter ones."""
-        code = grams(texts)
-        out = self._values(len(self.orders))[_cell(code)].astype(float)
-        todo, penalty = np.flatnonzero(np.isnan(out)), 0.0
-        for order in range(len(self.orders) - 1, 0, -1):
-            if not len(todo):
-                return out
-            penalty += self.orders[order][2]
-            out[todo] = self._values(order)[_cell(code[todo] & _mask(order))] + penalty
-            todo = todo[np.isnan(out[todo])]
-        out[todo] = penalty - np.log(256)
-        return out
-
-
-def fit_perplexity(df: DataFrame, text: str = "text") -> PerplexityModel:
-    """Fit the model on every text of a DataFrame.
-
-    All n-gram tables stay in Spark; only the cells reach the driver, at most 2**22 for each order.
+    The cost is the negative logarithm of the probability by all other occurrences.
     """
-    level = stored(count_grams(df, text), "ngram_counts")
+    level = counts
     grams = level.select(F.lit(ORDER).alias("order"), "gram", "n")
     for k in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts as often as different bytes precede it.
@@ -110,51 +76,34 @@ def fit_perplexity(df: DataFrame, text: str = "text") -> PerplexityModel:
         grams = grams.union(level.select(F.lit(k).alias("order"), "gram", "n"))
     grams = stored(grams, "ngram_orders")
 
-    discount = F.lit(0.0)
+    discount = fewer = F.lit(0.0)
     for order, *seen in grams.groupBy("order").agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).collect():
         n1, n2, n3, n4 = (max(1, x) for x in seen)
         y = n1 / (n1 + 2 * n2)
-        own = [min(max(i - (i + 1) * y * b / a, 0.05), i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = F.when(F.col("order") == order, F.element_at(F.array(*map(F.lit, own)), F.least("n", F.lit(3)).cast("int"))).otherwise(discount)
+        own = F.array(F.lit(0.0), *[F.lit(float(min(max(i - (i + 1) * y * b / a, 0.05), i))) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))])
+        discount = F.when(F.col("order") == order, own[F.least("n", F.lit(3)).cast("int")]).otherwise(discount)
+        fewer = F.when(F.col("order") == order, own[F.least(F.col("n") - 1, F.lit(3)).cast("int")]).otherwise(fewer)
     context = Window.partitionBy("order", F.shiftright("gram", 8))  # at most 256 rows each
-    grams = grams.withColumn("discount", discount).withColumns({"total": F.sum("n").over(context), "spare": F.sum("discount").over(context)})
-    grams = stored(grams, "ngram_discounts")
+    grams = grams.withColumns({"discount": discount, "fewer": fewer})
+    grams = stored(grams.withColumns({"total": F.sum("n").over(context), "spare": F.sum("discount").over(context)}), "ngram_discounts")
 
-    lower = folded = None
+    lower = None
     for k in range(1, ORDER + 1):
         level = grams.filter(F.col("order") == k).withColumn("suffix", F.col("gram").bitwiseAND(_mask(k - 1)))
-        level = level.withColumn("below", F.lit(1 / 256)) if k == 1 else level.join(lower, "suffix")
-        level = level.withColumn("p", (F.col("n") - F.col("discount") + F.col("spare") * F.col("below")) / F.col("total"))
-        lower = level.select(F.col("gram").alias("suffix"), F.col("p").alias("below"))
-        folded = level.select("order", "gram", "n", "p") if folded is None else folded.union(level.select("order", "gram", "n", "p"))
-    falls = dict(grams.groupBy("order").agg(F.sum(F.log(F.col("spare") / F.col("total")) * F.col("n")) / F.sum("n")).collect())
-    table = _folded(folded)
-    order, cell, value = (table[c].to_numpy() for c in ("order", "cell", "value"))
-    orders = []
-    for k in range(1, ORDER + 1):
-        own = np.flatnonzero(order == k)
-        own = own[np.argsort(cell[own])]
-        orders.append((cell[own].astype(np.int32), value[own].astype(np.float32), falls.get(k, 0.0)))
-    return PerplexityModel(orders)
+        level = level.withColumns({"below": F.lit(1 / 256), "below_others": F.lit(1 / 256)}) if k == 1 else level.join(lower, "suffix")
+        p = (F.col("n") - F.col("discount") + F.col("spare") * F.col("below")) / F.col("total")
+        # Without one occurrence; the last one takes a shorter n-gram's with it.
+        rest = F.when(F.col("n") == 1, F.col("below_others")).otherwise(F.col("below"))
+        spare = F.col("spare") - F.col("discount") + F.col("fewer")
+        others = F.when(F.col("total") == 1, rest).otherwise((F.col("n") - 1 - F.col("fewer") + spare * rest) / F.greatest(F.col("total") - 1, F.lit(1)))
+        lower = level.select(F.col("gram").alias("suffix"), p.alias("below"), others.alias("below_others"))
+    return lower.select(F.col("suffix").alias("gram"), (-F.log("below_others")).alias("cost"))
 
 
 def _mask(order: int) -> int:
     return (1 << (8 * order)) - 1
 
 
-def _folded(grams: DataFrame) -> pa.Table:
-    """The cells of every order; n-grams that share a cell share their mean, weighted by count."""
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            n, p = b.column("n").to_numpy(), b.column("p").to_numpy()
-            values = [b.column("order"), pa.array(_cell(b.column("gram").to_numpy())), pa.array(n * np.log(p)), pa.array(n.astype(float))]
-            yield pa.RecordBatch.from_arrays(values, names=["order", "cell", "s", "n"])
-
-    rows = grams.mapInArrow(cells, "order int, cell bigint, s double, n double")
-    return rows.groupBy("order", "cell").agg((F.sum("s") / F.sum("n")).alias("value")).toArrow()
-
-
 def _per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.concatenate(([0], np.cumsum(values)))
     return total[offsets[1:]] - total[offsets[:-1]]
@@ -197,20 +146,47 @@ def text_counts(texts: Texts) -> dict[str, np.ndarray]:
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def score_texts(df: DataFrame, model: PerplexityModel, text: str = "text", carry: Sequence[str] = ("doc_id", "lang")) -> DataFrame:
-    """Add the plain counts, and the cross-entropy per byte and per word (null without words)."""
-    content, key = df.sparkSession.sparkContext.broadcast(model.orders), f"PerplexityModel {uuid.uuid4()}"
-
-    def score(texts: Texts) -> dict[str, pa.Array]:
-        own = once_per_worker(key, lambda: PerplexityModel(content.value))
-        made = text_counts(texts)
-        cost = -_per_text(own.log_probabilities(texts), texts.offsets)
-        none = made["n_words"] == 0
-        sizes = {"byte_entropy": np.diff(texts.offsets), "word_entropy": made["n_words"]}
-        return {k: pa.array(v.astype(np.int64)) for k, v in made.items()} | {k: pa.array(cost / np.maximum(v, 1), mask=none) for k, v in sizes.items()}
+def score_texts(df: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_id", "lang")) -> DataFrame:
+    """Add the plain counts, and the cross-entropy per byte and per word (null without words).
 
-    schema = dict.fromkeys(COUNTS, "bigint") | {"byte_entropy": "double", "word_entropy": "double"}
-    return map_texts(df, score, schema, text, carry)
+    The model is that of all texts of the DataFrame. Texts are dealt into parts by a hash of their row;
+    each part asks for the cost of its distinct n-grams once.
+    """
+    counts = stored(count_grams(df, text), "ngram_counts")
+    parts = (counts.agg(F.sum("n")).first()[0] or 0) // PART_BYTES + 1
+    columns = [F.col(f"`{c}`") for c in carry if c not in (*COUNTS, "byte_entropy", "word_entropy")]
+    source = df.select(*columns, F.col(f"`{text}`").cast("string").alias("__text"))
+    hashed = [f"`{f.name}`" for f in source.schema if "map<" not in f.dataType.simpleString()]
+    source = source.withColumn("__part", F.pmod(F.xxhash64(*hashed), F.lit(parts)))
+    kept = source.columns[:-2]
+
+    def distinct(part: pa.Table) -> pa.Table:
+        codes = [np.unique(grams(texts)) for _, texts in slices(part.to_batches(), "__text")]
+        codes = np.unique(np.concatenate(codes))
+        return pa.table({"part": np.full(len(codes), part["__part"][0].as_py()), "gram": codes})
+
+    asked = source.groupBy("__part").applyInArrow(distinct, "part bigint, gram bigint")
+    costs = asked.join(ngram_costs(counts), "gram").select("part", "gram", F.col("cost").cast("float").alias("cost"))
+
+    new = dict.fromkeys(COUNTS, "bigint") | {"byte_entropy": "double", "word_entropy": "double"}
+    fields = StructType([source.schema[c] for c in kept] + StructType.fromDDL(", ".join(f"{c} {kind}" for c, kind in new.items())).fields)
+
+    def score(part: pa.Table, costs: pa.Table) -> pa.Table:
+        codes, cost = costs["gram"].to_numpy(), costs["cost"].to_numpy()
+        order = np.argsort(codes)
+        codes, cost = codes[order], cost[order].astype(float)
+        out = []
+        for rows, texts in slices(part.to_batches(), "__text"):
+            made = text_counts(texts)
+            total = _per_text(cost[np.searchsorted(codes, grams(texts))], texts.offsets)
+            sizes = {"byte_entropy": np.diff(texts.offsets), "word_entropy": made["n_words"]}
+            values = [pa.array(made[c].astype(np.int64)) for c in COUNTS]
+            values += [pa.array(total / np.maximum(n, 1), mask=made["n_words"] == 0) for n in sizes.values()]
+            out.append(pa.RecordBatch.from_arrays([rows.column(c) for c in kept] + values, names=fields.names))
+        return pa.Table.from_batches(out)
+
+    # Every part has texts; one whose texts are all empty has no costs.
+    return source.groupBy("__part").cogroup(costs.groupBy("part")).applyInArrow(score, fields)
 
 
 def quality_verdicts(
@@ -235,9 +211,8 @@ def quality_verdicts(
     texts has no band of its own and shares that of all texts. Null and empty texts fail. Columns in
     ``carry`` are kept; new ones replace those of the same name.
     """
-    model = fit_perplexity(df, text)
     source = df.withColumn("__lang", F.col(f"`{lang}`").cast("string"))
-    scored = stored(score_texts(source, model, text, [*carry, "__lang"]), "quality_scores")
+    scored = stored(score_texts(source, text, [*carry, "__lang"]), "quality_scores")
     scored = scored.withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     )

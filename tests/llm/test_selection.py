@@ -58,6 +58,18 @@ def test_perplexity_rejects_garbled_text(mixed_quality):
     assert len(kept & good) >= 0.99 * len(good) and not kept - good
 
 
+def test_ngrams_of_one_text_do_not_vouch_for_it(spark, monkeypatch):
+    """The last text is made up of random letters, so nearly all its n-grams occur once."""
+    garbled = " ".join("".join(chr(c) for c in np.random.default_rng(i).integers(0x21, 0x7F, 7)) for i in range(100))
+    df = spark.createDataFrame([(i, prose(i, 150), "en") for i in range(200)] + [(200, garbled, "en")], "doc_id bigint, text string, lang string")
+    scores = lambda: {r.doc_id: r.byte_entropy for r in quality_verdicts(df).collect()}
+    whole = scores()
+    assert whole[200] > 2 * max(v for i, v in whole.items() if i < 200)
+    # The verdict does not depend on how the texts are dealt into parts.
+    monkeypatch.setattr("recordflow.llm.quality_rules.PART_BYTES", 20_000, raising=False)
+    assert scores() == pytest.approx(whole)
+
+
 def test_scores_separate_held_out_texts(spark, mixed_quality, docs):
     held_out = F.col("doc_id") % 3 == 0
     labels = mixed_quality.select("doc_id", "quality")
