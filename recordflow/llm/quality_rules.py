@@ -24,6 +24,8 @@ from recordflow.storage import stored
 ORDER = 5
 #: Text bytes that are scored together.
 PART_BYTES = 32 << 20
+#: Texts that quartiles need to be stable.
+BAND_TEXTS = 100
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 _FLUSH = 2_000_000
@@ -207,8 +209,8 @@ def quality_verdicts(
     entropy per byte and per word (the logarithm of perplexity) lie within ``fence`` interquartile
     ranges of the quartiles of their language. The margin is ``least_margin`` of the upper quartile at
     least, for corpora whose texts are all alike, and widens for short texts, whose mean fluctuates
-    more: by sqrt(1 + short_words / words). A language with under a thousandth of all
-    texts has no band of its own and shares that of all texts. Null and empty texts fail. Columns in
+    more: by sqrt(1 + short_words / words). A language with under ``BAND_TEXTS`` such texts has no
+    stable quartiles and shares the band of all texts. Null and empty texts fail. Columns in
     ``carry`` are kept; new ones replace those of the same name.
     """
     source = df.withColumn("__lang", F.col(f"`{lang}`").cast("string"))
@@ -219,10 +221,9 @@ def quality_verdicts(
     measures = ("byte_entropy", "word_entropy")
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"__{m}") for m in measures]
     passed = scored.filter(~F.col("base_failed"))
-    overall = passed.agg(F.count("*").alias("n"), *quartiles).first()
-    # At most a thousand languages have so large a share.
-    bands = passed.filter(F.col("__lang").isNotNull()).groupBy("__lang").agg(F.count("*").alias("__n"), *quartiles).filter(F.col("__n") * 1000 >= overall.n).drop("__n")
-    judged = scored.join(F.broadcast(bands), "__lang", "left")
+    overall = passed.agg(*quartiles).first()
+    bands = passed.filter(F.col("__lang").isNotNull()).groupBy("__lang").agg(F.count("*").alias("__n"), *quartiles).filter(F.col("__n") >= BAND_TEXTS).drop("__n")
+    judged = scored.join(stored(bands, "quality_bands"), "__lang", "left")
     inside = ~F.col("base_failed")
     for m in measures:
         low, high = (F.coalesce(F.col(f"__{m}")[i], F.lit((overall[f"__{m}"] or [0.0, 0.0])[i])) for i in (0, 1))

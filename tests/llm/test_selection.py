@@ -70,6 +70,14 @@ def test_ngrams_of_one_text_do_not_vouch_for_it(spark, monkeypatch):
     assert scores() == pytest.approx(whole)
 
 
+def test_a_rare_language_has_its_own_band(spark):
+    """Invented texts: 120 of the rare language, under a thousandth of all, with far longer words."""
+    common = spark.range(130_000).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> substr('abcdefgh', 1 + pmod(xxhash64(id, i), 7), 2))) text", "'en' lang")
+    rare = spark.range(200_000, 200_120).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> sha2(concat(id, '-', i), 256))) text", "'xx' lang")
+    kept = quality_verdicts(common.union(rare)).filter("kept AND doc_id >= 200000").count()
+    assert kept >= 118
+
+
 def test_scores_separate_held_out_texts(spark, mixed_quality, docs):
     held_out = F.col("doc_id") % 3 == 0
     labels = mixed_quality.select("doc_id", "quality")
