@@ -199,18 +199,17 @@ def quality_verdicts(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     fence: float = 3.0,
-    short_words: int = 400,
-    least_margin: float = 0.06,
 ) -> DataFrame:
     """Judge every text of a DataFrame by the rules; one row per input row.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than ``max_repeat_percent``
     percent of their words in repeated three-word windows. Of the others, ``kept`` are those whose
     entropy per byte and per word (the logarithm of perplexity) lie within ``fence`` interquartile
-    ranges of the quartiles of their language. The margin is ``least_margin`` of the upper quartile at
-    least, for corpora whose texts are all alike, and widens for short texts, whose mean fluctuates
-    more: by sqrt(1 + short_words / words). A language with under ``BAND_TEXTS`` such texts has no
-    stable quartiles and shares the band of all texts. Null and empty texts fail. Columns in
+    ranges of the quartiles. These are measured among texts of the same language and a similar length
+    (the same power of two of words), since the mean of a short text fluctuates more; copies count
+    once. With under ``BAND_TEXTS`` such texts the quartiles are those of the language, with a range
+    widened for texts shorter than its median by the square root of the ratio; with as few in the
+    language, those of all texts. Null and empty texts fail. Columns in
     ``carry`` are kept; new ones replace those of the same name.
     """
     source = df.withColumn("__lang", F.col(f"`{lang}`").cast("string"))
@@ -218,18 +217,26 @@ def quality_verdicts(
     scored = scored.withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     )
+    scored = scored.withColumn("__length", F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int"))
     measures = ("byte_entropy", "word_entropy")
-    quartiles = [F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"__{m}") for m in measures]
-    passed = scored.filter(~F.col("base_failed"))
-    overall = passed.agg(*quartiles).first()
-    bands = passed.filter(F.col("__lang").isNotNull()).groupBy("__lang").agg(F.count("*").alias("__n"), *quartiles).filter(F.col("__n") >= BAND_TEXTS).drop("__n")
-    judged = scored.join(stored(bands, "quality_bands"), "__lang", "left")
+    passed = scored.filter(~F.col("base_failed")).select("__lang", "__length", "n_words", *measures).distinct()
+
+    def bands(name: str, *by: str) -> DataFrame:
+        values = [F.percentile_approx(m, [0.25, 0.75], 10_000).alias(m) for m in measures]
+        band = F.struct(*[F.col(m) for m in measures], F.col("words")).alias(name)
+        found = passed.groupBy(*by).agg(F.count("*").alias("n"), F.percentile_approx("n_words", 0.5, 10_000).alias("words"), *values)
+        return found.filter((F.col("n") >= BAND_TEXTS) | F.lit(not by)).select(*by, band)
+
+    judged = scored.join(stored(bands("__similar", "__lang", "__length"), "quality_bands"), ["__lang", "__length"], "left")
+    judged = judged.join(stored(bands("__own", "__lang"), "quality_bands"), "__lang", "left").crossJoin(F.broadcast(bands("__all")))
+    wider = F.coalesce(F.col("__own"), F.col("__all"))
+    widening = F.when(F.col("__similar").isNotNull(), 1.0).otherwise(F.greatest(F.lit(1.0), F.sqrt(wider["words"] / F.greatest("n_words", F.lit(1)))))
     inside = ~F.col("base_failed")
     for m in measures:
-        low, high = (F.coalesce(F.col(f"__{m}")[i], F.lit((overall[f"__{m}"] or [0.0, 0.0])[i])) for i in (0, 1))
-        margin = F.greatest(fence * (high - low), F.lit(least_margin) * high) * F.sqrt(1 + short_words / F.greatest("n_words", F.lit(1)))
+        low, high = (F.coalesce(F.col("__similar")[m], wider[m])[i] for i in (0, 1))
+        margin = fence * (high - low) * widening
         inside = inside & F.col(m).between(low - margin, high + margin)
-    return judged.withColumn("kept", F.coalesce(inside, F.lit(False))).drop("__lang", *[f"__{m}" for m in measures])
+    return judged.withColumn("kept", F.coalesce(inside, F.lit(False))).drop("__lang", "__length", "__similar", "__own", "__all")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from recordflow.llm.mixing import mix_sources, source_targets
 from recordflow.llm.quality_model import score_quality
 from recordflow.llm.quality_rules import quality_verdicts
 from recordflow.llm.sharding import assign_shards, write_shards
+from tests.conftest import DATA_DIR
 from tests.llm.conftest import passage, prose
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,6 +71,15 @@ def test_ngrams_of_one_text_do_not_vouch_for_it(spark, monkeypatch):
     assert scores() == pytest.approx(whole)
 
 
+def test_bands_separate_labelled_texts(spark):
+    """The bands are measured without labels; these tell how well they separate."""
+    data = f"{DATA_DIR}/sf0.1"
+    labels = spark.read.parquet(f"{data}/labels.parquet")
+    judged = quality_verdicts(spark.read.parquet(f"{data}/documents.parquet")).filter("NOT base_failed").join(labels, "doc_id")
+    share = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[1] >= 0.995 and share[0] <= 0.35
+
+
 def test_a_rare_language_has_its_own_band(spark):
     """Invented texts: 120 of the rare language, under a thousandth of all, with far longer words."""
     common = spark.range(130_000).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> substr('abcdefgh', 1 + pmod(xxhash64(id, i), 7), 2))) text", "'en' lang")
