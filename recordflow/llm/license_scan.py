@@ -3,12 +3,14 @@
 Texts and licence templates are normalised to lower-case words without punctuation. A template
 matches where a stretch of its own length reaches a Dice coefficient over distinct word bigrams.
 Size bounds come first: a text that holds too few of a template's bigrams anywhere is not compared
-with it, which leaves almost none to compare.
+with it, which leaves almost none to compare. Licences share much of their wording, so where matches
+overlap only the best one counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.text import Texts, Words, map_texts, sequence_hashes
 
-#: Public licence notices, several wordings each.
-TEMPLATES = {
+#: Public licence notices, several wordings each; the full texts are files beside this one.
+NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
@@ -35,6 +37,37 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    **{
+        f"GPL-{v}.0": [
+            f"This work is licensed under the GNU General Public License, version {v}.",
+            "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+            f"published by the Free Software Foundation; either version {v} of the License, or (at your option) any later version.",
+        ]
+        for v in (1, 2)
+    },
+    **{
+        f"LGPL-{v}": [
+            f"This work is licensed under the GNU {kind} General Public License, version {v}.",
+            f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License as "
+            f"published by the Free Software Foundation; either version {v.removesuffix('.0')} of the License, or (at your option) any later version.",
+        ]
+        for v, kind in (("2.0", "Library"), ("2.1", "Lesser"), ("3.0", "Lesser"))
+    },
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "ISC": ["Released under the ISC License.", "Licensed under the ISC License."],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -44,6 +77,13 @@ TEMPLATES = {
 }
 MIN_DICE = 0.8
 
+
+def license_templates() -> dict[str, list[str]]:
+    """The notices and the full text of each licence."""
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+    return {name: NOTICES.get(name, []) + ([texts[name]] if name in texts else []) for name in [*NOTICES, *(texts.keys() - NOTICES.keys())]}
+
+
 # ASCII letters in lower case, digits, and all bytes of longer characters; the rest separates words.
 _NORMAL = np.full(256, 0x20, np.uint8)
 _NORMAL[128:] = np.arange(128, 256)
@@ -58,6 +98,18 @@ def _bigrams(texts: Texts) -> tuple[Words, np.ndarray]:
     return words, np.append(sequence_hashes(words.hashes(), 2), np.uint64(0))[: len(words)]
 
 
+def _best_of_overlapping(found: list[dict]) -> list[dict]:
+    """Matches that overlap no better one, each licence once. Words in common count for a match, others against it."""
+    kept: dict[str, dict] = {}
+    taken: list[tuple[int, int]] = []
+    for m in sorted(found, key=lambda m: (-(2 * m["dice"] - 1) * m["n_words"], m["license"])):
+        start, end = m["first_word"], m["first_word"] + m["n_words"]
+        if all(end <= a or b <= start for a, b in taken):
+            taken.append((start, end))
+            kept.setdefault(m["license"], m)
+    return sorted(kept.values(), key=lambda m: (-m["dice"], -m["n_words"], m["license"]))
+
+
 class LicenseMatcher:
     """Compares texts with licence templates."""
 
@@ -69,6 +121,8 @@ class LicenseMatcher:
         if not (self.lengths > 0).all():
             raise ValueError("a licence template needs two words at least")
         self.known, self.min_dice = np.unique(np.concatenate(self.sets)), min_dice
+        #: Which template holds which known bigram.
+        self.holds = np.array([np.isin(self.known, own) for own in self.sets])
 
     def match(self, texts: Texts) -> list[list[dict]]:
         """For each text its licences, each with the best stretch: name, dice, first word, words."""
@@ -80,34 +134,45 @@ class LicenseMatcher:
         for i in np.unique(owner):
             own = hits[np.searchsorted(owner, i) : np.searchsorted(owner, i, side="right")]
             first, total = words.bounds[i], words.counts[i] - 1
-            best: dict[str, dict] = {}
-            for name, bigrams, length in zip(self.names, self.sets, self.lengths):
+            found, which = [], np.searchsorted(self.known, grams[own])
+            for name, bigrams, length, holds in zip(self.names, self.sets, self.lengths, self.holds):
                 # Equal stretches share this many bigrams at least; so must the text as a whole.
                 least = self.min_dice * (len(bigrams) + 1) / (2 - self.min_dice) - 1
-                near = own[np.isin(grams[own], bigrams)]
+                if len(own) < least:
+                    continue
+                near = own[holds[which]]
                 if len(near) < max(least, 1):
                     continue
                 # The fullest stretch that starts at a shared bigram.
                 inside = np.searchsorted(near, near + length) - np.arange(len(near))
+                best, after = None, 0
                 for start in near[inside >= max(least, 1)]:
+                    if start < after:
+                        continue
                     part = np.unique(grams[start : min(start + length, first + total)])
-                    dice = 2 * len(np.intersect1d(part, bigrams, assume_unique=True)) / (len(part) + len(bigrams))
-                    if dice >= self.min_dice and dice > best.get(name, {"dice": 0})["dice"]:
-                        best[name] = {"license": name, "dice": dice, "first_word": int(start - first), "n_words": int(min(length, total + first - start) + 1)}
-            out[i] = sorted(best.values(), key=lambda m: (-m["dice"], -m["n_words"], m["license"]))
+                    shared, size = len(np.intersect1d(part, bigrams, assume_unique=True)), len(part) + len(bigrams)
+                    dice, goal = 2 * shared / size, best["dice"] if best else self.min_dice
+                    if dice >= self.min_dice and (best is None or dice > goal):
+                        best = {"license": name, "dice": dice, "first_word": int(start - first), "n_words": int(min(length, total + first - start) + 1)}
+                        goal = dice
+                    # Each word further on adds one shared bigram at most and drops one other.
+                    after = start + (goal * size - 2 * shared) / (2 + goal)
+                if best:
+                    found.append(best)
+            out[i] = _best_of_overlapping(found)
         return out
 
 
 def scan_licenses(
-    df: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_dice: float = MIN_DICE, text: str = "text", carry: Sequence[str] = ("doc_id",)
+    df: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, min_dice: float = MIN_DICE, text: str = "text", carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Add ``licenses``: the licences whose text or notice stands in each text, best match first.
 
     Each has its name, Dice coefficient, first word (in the normalised text) and number of words.
     Texts without any, null and empty ones included, get an empty list. Columns in ``carry`` are kept;
-    ``licenses`` replaces one of that name.
+    ``licenses`` replaces one of that name. Without ``templates``, those of ``license_templates`` count.
     """
-    matcher = LicenseMatcher(templates, min_dice)
+    matcher = LicenseMatcher(license_templates() if templates is None else templates, min_dice)
     kind = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
     schema = {"licenses": "array<struct<license: string, dice: double, first_word: int, n_words: int>>"}
     return map_texts(df, lambda t: {"licenses": pa.array(matcher.match(t), kind)}, schema, text, carry)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from recordflow.llm.license_scan import scan_licenses
+from recordflow.llm.license_scan import license_templates, scan_licenses
 from recordflow.llm.mixing import mix_sources, source_targets
 from recordflow.llm.quality_model import score_quality
 from recordflow.llm.quality_rules import quality_verdicts
@@ -112,6 +112,17 @@ def test_licences(spark):
     assert (first["dice"], first["first_word"], first["n_words"]) == (1.0, 50, 8)
 
 
+def test_similar_licences_are_told_apart(spark):
+    gnu = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    forms = {"GPL-2.0": ("program", ";", "", ";", 2), "LGPL-2.1": ("library", ";", "Lesser ", ";", "2.1"), "AGPL-3.0": ("program", ":", "Affero ", ",", 3), "GPL-3.0": ("program", ":", "", ",", 3)}
+    cases = [(name, gnu.format(*form)) for name, form in forms.items()]
+    cases += [(name, texts[-1]) for name, texts in license_templates().items() if len(texts[-1]) > 600]
+    rows = [(i, prose(i, 30) + "\n" + text + "\n" + prose(i + 100, 30)) for i, (_, text) in enumerate(cases)]
+    got = {r.doc_id: r.licenses for r in scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [got[i][0]["license"] for i in range(len(cases))] == [name for name, _ in cases]
+    assert all(len(got[i]) == 1 for i in range(len(forms)))
+
+
 def targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     """Shares by weight; whatever exceeds three times a source is shared again among the others."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
