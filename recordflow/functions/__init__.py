@@ -16,6 +16,7 @@ from recordflow.functions.strings import (
     normalize_key,
     parse_int,
     split_delimited,
+    trim_white_space,
     words,
 )
 
@@ -32,6 +33,7 @@ __all__ = [
     "render_record",
     "split_delimited",
     "strip_line_break",
+    "trim_white_space",
     "unquote_field",
     "words",
 ]

@@ -111,3 +111,9 @@ def words(c) -> Column:
 def normalize_key(c) -> Column:
     """Outer white space removed, then lower-cased: the comparison key for hand-typed labels."""
     return F.lower(F.regexp_replace(_c(c), r"^\s+|\s+\z", ""))
+
+
+def trim_white_space(c) -> Column:
+    """Text without outer white space, by Unicode's definition: no-break and ideographic spaces,
+    line separators and carriage returns count, a byte-order mark does not."""
+    return F.regexp_replace(_c(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")

@@ -72,6 +72,19 @@ def first_failure(df: DataFrame, fields: list[Field]) -> Column:
     return outcome.otherwise(F.lit(None).cast("string"))
 
 
+def typed_values(df: DataFrame, fields: list[Field]) -> list[Column]:
+    """The target columns of valid rows: cast, with defaults in place of nulls."""
+    projected = []
+    for field in fields:
+        value = col(field.source)
+        if field.type != "string" or not isinstance(df.schema[field.source].dataType, T.StringType):
+            value = value.try_cast(field.type)
+        if field.default is not None:
+            value = F.coalesce(value, F.lit(field.default).cast(field.type))
+        projected.append(value.alias(field.target))
+    return projected
+
+
 def conform(df: DataFrame, fields: list[Field], strict: bool = False, reason_col: str = "failed_column"):
     """Return ``(conformed, rejects)`` for a raw DataFrame and a list of declared fields.
 
@@ -92,15 +105,7 @@ def conform(df: DataFrame, fields: list[Field], strict: bool = False, reason_col
         valid = F.when(
             valid, F.lit(True)
         ).otherwise(F.raise_error(F.concat(F.lit("invalid record: bad field "), F.col(reason_col))))
-    projected = []
-    for field in fields:
-        value = col(field.source)
-        if field.type != "string" or not isinstance(df.schema[field.source].dataType, T.StringType):
-            value = value.try_cast(field.type)
-        if field.default is not None:
-            value = F.coalesce(value, F.lit(field.default).cast(field.type))
-        projected.append(value.alias(field.target))
-    conformed = checked.filter(valid).select(*projected)
+    conformed = checked.filter(valid).select(*typed_values(df, fields))
     rejects = checked.filter(F.col(reason_col).isNotNull())
     return conformed, rejects
 

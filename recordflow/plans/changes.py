@@ -19,8 +19,8 @@ from recordflow.operators.ordered import next_within_key, prior_max_within_key
 from recordflow.operators.sketches import frequent_items
 from recordflow.plans.tables import distinct_changes, read_table
 from recordflow.schema import CHANGE_COLUMNS, RAW_ROSTER_COLUMNS
+from recordflow.sources.parts import read_newest, write_part
 from recordflow.storage import job_dir, stored
-from recordflow.streaming.table import VersionedTable
 
 # One row per change id in DuckDB (copies are exact, so any one will do).
 DEDUP_SQL = """
@@ -308,9 +308,8 @@ def roster_change_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     the same inputs leaves the same table, and no earlier file is overwritten."""
     path = out_dir or job_dir(spark, "roster_change_merge") + "/roster"
     merged = apply_changes(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "roster_changes"))
-    table = VersionedTable(spark, path)
-    table.commit(merged)
-    return table.read()
+    write_part(merged, path)
+    return read_newest(spark, path)
 
 
 DEFAULT_AS_OF = dt.datetime(2025, 9, 30, 23, 59, 59, tzinfo=dt.timezone.utc)

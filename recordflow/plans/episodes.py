@@ -17,7 +17,7 @@ from recordflow.plans.tables import read_table, typed_roster
 from recordflow.schema import CHARACTER_COLUMNS
 from recordflow.sources.inline import source_inline
 from recordflow.sources.sinks import sink_parquet
-from recordflow.storage import job_dir
+from recordflow.storage import job_dir, stored
 
 # Air dates are written like 'September 2, 1990'; anything else ('TBA') has no date.
 AIR_DATE_PATTERN = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
@@ -97,16 +97,53 @@ SELECT writer, count(DISTINCT no_overall) AS n_episodes, min(season) AS first_se
 WHERE writer <> '' GROUP BY 1"""
 
 
-def writer_episode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct episodes (by overall number) credited to each writer, and their first season."""
+def writer_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per writer credited on a row of the guide, with its overall number and season."""
     eps = read_table(spark, data_dir, "episodes").filter(F.col("written_by").isNotNull())
     names = F.transform(F.split("written_by", WRITER_SEPARATORS, -1), lambda w: F.regexp_replace(w, r"^\s+|\s+\z", ""))
-    credits = eps.select("no_overall", "season", F.explode(F.filter(names, lambda w: F.length(w) > 0)).alias("writer"))
-    return credits.groupBy("writer").agg(
+    return eps.select("no_overall", "season", F.explode(F.filter(names, lambda w: F.length(w) > 0)).alias("writer"))
+
+
+def writer_episode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct episodes (by overall number) credited to each writer, and their first season."""
+    return writer_credits(spark, data_dir).groupBy("writer").agg(
         F.count_distinct("no_overall").alias("n_episodes"), F.min("season").alias("first_season")
     )
 
 
+def link_distances(links: DataFrame) -> DataFrame:
+    """The number of links in the shortest chain between any two different nodes that have one.
+
+    ``links`` holds pairs ``a, b`` in both directions; the result has each pair of nodes in both, with
+    its ``distance``. A breadth-first search from all nodes at once: each round extends the chains
+    found last by one link and keeps those that reach a pair for the first time, so there are as many
+    rounds as the longest distance, and cycles end by themselves.
+    """
+    spark = links.sparkSession
+    links = stored(links.select("a", "b").filter("a != b").distinct(), "distance_links")
+    found = newest = links.withColumn("distance", F.lit(1).cast("long"))
+    while not newest.isEmpty():
+        further = sql_query(
+            spark,
+            """SELECT DISTINCT n.a, l.b, n.distance + 1 AS distance FROM {newest} n JOIN {links} l ON n.b = l.a
+               WHERE n.a != l.b AND NOT EXISTS (SELECT 1 FROM {found} f WHERE f.a = n.a AND f.b = l.b)""",
+            newest=newest,
+            links=links,
+            found=found,
+        )
+        newest = stored(further, "distance_round")
+        found = found.union(newest)
+    return found
+
+
+def writer_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely writers are connected through episodes they wrote together: for every two with a
+    connection, the fewest links between them (1 for writers of the same episode)."""
+    credits = writer_credits(spark, data_dir).select("no_overall", "writer").distinct()
+    links = credits.withColumnRenamed("writer", "a").join(credits.withColumnRenamed("writer", "b"), "no_overall")
+    return link_distances(links).filter("a < b").select(F.col("a").alias("writer_a"), F.col("b").alias("writer_b"), "distance")
+
+
 # Word routing parameters: words up to this many characters are short; marked words start with it.
 TITLE_WORD_CUTOFF = 10
 TITLE_WORD_MARKER = "MARKER"

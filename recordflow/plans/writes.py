@@ -16,9 +16,9 @@ from recordflow.plans.roster import CONFORMED_SQL
 from recordflow.plans.tables import read_table, typed_roster
 from recordflow.schema import CHARACTER_COLUMNS, RAW_ROSTER_COLUMNS
 from recordflow.sources.csv import scan_csv
+from recordflow.sources.parts import read_newest, write_part
 from recordflow.sources.sinks import CSV_NULL_MARKER, sink_csv, sink_parquet
 from recordflow.storage import job_dir
-from recordflow.streaming.table import VersionedTable
 
 CHARACTER_DDL = (
     "name STRING, alternateForm STRING, combiner STRING, allegiance STRING, "
@@ -32,9 +32,8 @@ def write_partitioned_roster(spark: SparkSession, typed: DataFrame, path: str) -
     """Write typed characters as a new version of the Parquet table at ``path``, one folder per
     first-appearance season, and return the table read back. Each run adds a version that
     replaces the previous one for readers; no earlier file is overwritten or deleted."""
-    table = VersionedTable(spark, path)
-    table.commit(typed, partition_by="firstApperanceSeason")
-    return table.read(schema=CHARACTER_DDL).select(*CHARACTER_COLUMNS)
+    write_part(typed, path, partition_by="firstApperanceSeason")
+    return read_newest(spark, path, CHARACTER_DDL).select(*CHARACTER_COLUMNS)
 
 
 def roster_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 or retried task never leaves a partial file visible, and returns the path it wrote.
 
 Sinks refuse to write over an existing folder by default, so they never delete anything; pass
-``mode="append"`` to add to a table. Jobs that must replace a table on every run keep it as a
-:class:`~recordflow.streaming.table.VersionedTable` instead, whose versions are never overwritten.
+``mode="append"`` to add to a table. Jobs that must replace a table on every run write it in parts
+(:mod:`recordflow.sources.parts`), which are never overwritten.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ from recordflow.sources.csv import EXACT_CSV_OPTIONS
 CSV_NULL_MARKER = "\\N"
 
 
-def sink_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> str:
+def sink_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists", gather: bool = True) -> str:
     """Write Parquet, optionally partitioned by columns (one folder per value).
 
     Rows of one partition value are brought together first, so that the number of files follows the
-    data; Spark still splits a large value over several tasks."""
+    data; Spark still splits a large value over several tasks. With two or three values there is little
+    to gain from that: ``gather=False`` saves the shuffle."""
     columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-    writer = (df.hint("rebalance", *columns) if columns else df).write.mode(mode)
+    writer = (df.hint("rebalance", *columns) if columns and gather else df).write.mode(mode)
     if columns:
         writer = writer.partitionBy(*columns)
     writer.parquet(path)

@@ -83,8 +83,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file; creating one file is a single atomic step on file systems
-    and object stores alike."""
-    fs, p = _filesystem(spark, path)
-    fs.create(p, True).close()
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders under ``folder`` that Spark has written to the end."""
+    fs, found = _filesystem(spark, f"{folder}/*/_SUCCESS")
+    return [status.getPath().getParent().getName() for status in fs.globStatus(found) or []]

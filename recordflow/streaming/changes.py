@@ -7,36 +7,33 @@ incremental batch job is run again and again over a growing input.
 
 * ``dedup_stream``: each change id once, copies dropped across batches and restarts (the seen ids
   are kept in the state store).
-* ``latest_stream``: the newest change per name; each micro-batch's newest changes are appended to a
-  merge-on-read table.
-* ``upsert_stream``: each micro-batch of changes merged into the roster table, a change applied
-  only when newer than every change already applied to its name.
+* ``latest_stream``: the newest change per name.
+* ``upsert_stream``: the roster with every change applied that has arrived.
 * ``hourly_counts_stream``: distinct changes per event-time hour and operation, however late they
-  arrive; each micro-batch appends its own counts, which are summed on read.
+  arrive.
+* ``sessions_stream``: each name's changes in editing sessions.
 
-The tables are :class:`~recordflow.streaming.logtable.MergeOnReadTable`: a micro-batch writes only
-its own rows, and readers fold the log into the last compacted state, so the cost of a batch does
-not grow with the table.
+All but the first combine each micro-batch by itself and add what is left to a table, one part per batch
+(:mod:`recordflow.sources.parts`). Reading the table combines the parts the same way, so a batch
+costs what it holds, and a part counts once even if its batch is run again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.operators.aggregates import latest_per_key
-from recordflow.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_ROSTER_COLUMNS
-from recordflow.streaming.logtable import MergeOnReadTable
-
-# Columns that record, per name, the change last applied to it.
-APPLIED_AT = "_applied_at"
-APPLIED_ID = "_applied_id"
-DELETED = "_deleted"
+from recordflow.operators.ordered import prior_max_within_key
+from recordflow.plans.changes import apply_changes, latest_changes
+from recordflow.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_ROSTER_COLUMNS, RAW_ROSTER_SCHEMA
+from recordflow.sources.parts import read_newest, read_parts, write_part
 
 
 def read_change_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change files under ``source_dir`` as a stream, with the change feed's schema."""
+    """The change files under ``source_dir`` as a stream, a bounded number of files per batch."""
     reader = spark.readStream.schema(CHANGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -52,6 +49,12 @@ def _run(query_writer, checkpoint_dir: str, available_now: bool) -> StreamingQue
     return query
 
 
+def _add_batches(changes: DataFrame, combine: Callable[[DataFrame], DataFrame], table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Combine every micro-batch and write it as the table's part of that number."""
+    add = lambda batch, number: write_part(combine(batch), table_dir, number)
+    return _run(changes.writeStream.foreachBatch(add), checkpoint_dir, available_now)
+
+
 def dedup_stream(
     spark: SparkSession,
     source_dir: str,
@@ -65,18 +68,6 @@ def dedup_stream(
     return _run(changes.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint_dir, available_now)
 
 
-def _newest_per_name(state: DataFrame | None, pending: DataFrame) -> DataFrame:
-    rows = pending.select(*CHANGE_COLUMNS)
-    if state is not None:
-        rows = state.select(*CHANGE_COLUMNS).unionByName(rows)
-    return latest_per_key(rows, ["Name"], ["changed_at", "change_id"])
-
-
-def latest_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> MergeOnReadTable:
-    """The newest-change-per-name table under ``table_dir``."""
-    return MergeOnReadTable(spark, table_dir, CHANGE_SCHEMA, _newest_per_name, compact_every=compact_every)
-
-
 def latest_stream(
     spark: SparkSession,
     source_dir: str,
@@ -84,63 +75,16 @@ def latest_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    compact_every: int = 8,
 ) -> StreamingQuery:
-    """Keep the newest change per name (greatest ``changed_at``, then ``change_id``) in a table.
-
-    Each micro-batch appends the newest change of each of its names; the table's merge keeps the
-    newest of all, so a late change never replaces a newer one."""
+    """Keep the newest change per name (greatest ``changed_at``, then ``change_id``) in a table, to
+    which each micro-batch adds the newest change of each of its names."""
     changes = read_change_stream(spark, source_dir, max_files_per_trigger)
-    table = latest_table(spark, table_dir, compact_every)
-    return _run(changes.writeStream.foreachBatch(lambda b, e: table.append(_newest_per_name(None, b), e)), checkpoint_dir, available_now)
+    return _add_batches(changes, latest_changes, table_dir, checkpoint_dir, available_now)
 
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current newest-change-per-name table."""
-    current = latest_table(spark, table_dir).read()
-    return current.select(*CHANGE_COLUMNS) if current is not None else spark.createDataFrame([], CHANGE_SCHEMA)
-
-
-def roster_state(base: DataFrame) -> DataFrame:
-    """The starting roster table: distinct base rows, none with a change applied yet."""
-    return base.select(*RAW_ROSTER_COLUMNS).distinct().select(
-        *RAW_ROSTER_COLUMNS,
-        F.lit(None).cast("timestamp").alias(APPLIED_AT),
-        F.lit(None).cast("bigint").alias(APPLIED_ID),
-        F.lit(False).alias(DELETED),
-    )
-
-
-def apply_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The roster state after one batch of changes.
-
-    Per name, the batch's newest change is applied only when it is newer than the change already
-    applied to that name: an upsert replaces all of the name's rows with one row, a delete leaves
-    a tombstone (so an older change arriving later cannot bring the name back).
-    """
-    newest = latest_per_key(changes, ["Name"], ["changed_at", "change_id"])
-    applied = state.filter(F.col(APPLIED_AT).isNotNull()).select(
-        "Name", F.struct(APPLIED_AT, APPLIED_ID).alias("_applied")
-    ).dropDuplicates(["Name"])
-    candidates = newest.join(applied, "Name", "left")
-    winners = candidates.filter(
-        F.col("_applied").isNull() | (F.struct("changed_at", "change_id") > F.col("_applied"))
-    )
-    new_rows = winners.select(
-        "Name",
-        *[F.when(F.col("op") == "upsert", F.col(c)).alias(c) for c in RAW_ROSTER_COLUMNS[1:]],
-        F.col("changed_at").alias(APPLIED_AT),
-        F.col("change_id").alias(APPLIED_ID),
-        (F.col("op") == "delete").alias(DELETED),
-    )
-    kept = state.join(winners.select("Name"), "Name", "left_anti")
-    return kept.unionByName(new_rows)
-
-
-def roster_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> MergeOnReadTable:
-    """The roster table under ``table_dir``: a state of rows with their last applied change, and
-    a log of the change batches applied since."""
-    return MergeOnReadTable(spark, table_dir, CHANGE_SCHEMA, apply_batch, compact_every=compact_every)
+    """The newest change per name so far; a late change never replaces a newer one."""
+    return latest_changes(read_parts(spark, table_dir, CHANGE_SCHEMA))
 
 
 def upsert_stream(
@@ -151,42 +95,25 @@ def upsert_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    compact_every: int = 8,
 ) -> StreamingQuery:
     """Merge every micro-batch of changes into the roster table, starting from ``base``.
 
-    On the first run the distinct base rows become the table's first state. Each micro-batch then
-    appends its changes to the table's log; readers and compactions apply them in epoch order with
-    :func:`apply_batch`, so a change counts only when newer than every change already applied to
-    its name, and a replayed micro-batch is never applied twice."""
-    table = roster_table(spark, table_dir, compact_every)
-    if table.states.current_version() is None:
-        table.states.commit(roster_state(base), 0)
-    changes = read_change_stream(spark, source_dir, max_files_per_trigger)
-    return _run(changes.writeStream.foreachBatch(lambda b, e: table.append(b, e)), checkpoint_dir, available_now)
+    The first run writes the distinct base rows to ``base`` under ``table_dir``; every micro-batch
+    adds its newest change per name to ``changes``."""
+    if read_newest(spark, f"{table_dir}/base") is None:
+        write_part(base.select(*RAW_ROSTER_COLUMNS).distinct(), f"{table_dir}/base")
+    return latest_stream(spark, source_dir, f"{table_dir}/changes", checkpoint_dir, max_files_per_trigger, available_now)
 
 
 def read_roster_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current roster: rows of the roster table that are not tombstones."""
-    state = roster_table(spark, table_dir).read()
-    return state.filter(~F.col(DELETED)).select(*RAW_ROSTER_COLUMNS)
+    """The current roster: the base rows with every change applied that has been merged. Per name the
+    newest change decides, whatever the order in which changes arrived."""
+    return apply_changes(read_parts(spark, f"{table_dir}/base", RAW_ROSTER_SCHEMA), read_parts(spark, f"{table_dir}/changes", CHANGE_SCHEMA))
 
 
 HOURLY_SCHEMA = "window_start TIMESTAMP, op STRING, n BIGINT"
 
 
-def _summed_counts(state: DataFrame | None, pending: DataFrame) -> DataFrame:
-    rows = pending.select("window_start", "op", "n")
-    if state is not None:
-        rows = state.select("window_start", "op", "n").unionByName(rows)
-    return rows.groupBy("window_start", "op").agg(F.sum("n").alias("n"))
-
-
-def hourly_table(spark: SparkSession, table_dir: str, compact_every: int = 8) -> MergeOnReadTable:
-    """The per-hour counts table: each hour's counts summed over all micro-batches."""
-    return MergeOnReadTable(spark, table_dir, HOURLY_SCHEMA, _summed_counts, compact_every=compact_every)
-
-
 def hourly_counts_stream(
     spark: SparkSession,
     source_dir: str,
@@ -194,27 +121,60 @@ def hourly_counts_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    compact_every: int = 8,
 ) -> StreamingQuery:
     """Distinct changes per UTC event hour and operation.
 
-    Copies are dropped by change id, whose seen values stay in the state store. Each micro-batch
-    appends the counts of its new changes, and readers sum them, so a change counts however late it
-    arrives."""
+    Copies are dropped by change id, whose seen values stay in the state store. Each micro-batch adds
+    the counts of its new changes, so a change counts however late it arrives."""
     distinct = read_change_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["change_id"])
-    table = hourly_table(spark, table_dir, compact_every)
 
-    def count(batch: DataFrame, epoch: int) -> None:
+    def count(batch: DataFrame) -> DataFrame:
         counts = batch.groupBy(F.window("changed_at", "1 hour"), "op").agg(F.count(F.lit(1)).alias("n"))
-        table.append(counts.select(F.col("window.start").alias("window_start"), "op", "n"), epoch)
+        return counts.select(F.col("window.start").alias("window_start"), "op", "n")
 
-    return _run(distinct.writeStream.foreachBatch(count), checkpoint_dir, available_now)
+    return _add_batches(distinct, count, table_dir, checkpoint_dir, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current per-hour counts."""
-    current = hourly_table(spark, table_dir).read()
-    return current.select("window_start", "op", "n") if current is not None else spark.createDataFrame([], HOURLY_SCHEMA)
+    """The counts per hour and operation so far."""
+    return read_parts(spark, table_dir, HOURLY_SCHEMA).groupBy("window_start", "op").agg(F.sum("n").alias("n"))
+
+
+SESSION_EVENTS_SCHEMA = "Name STRING, changed_at TIMESTAMP, n BIGINT"
+
+
+def sessions_stream(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """What :func:`read_sessions` needs of every distinct change. Copies are dropped by change id, whose
+    seen values stay in the state store; each micro-batch adds its changes, counted per name and
+    moment."""
+    distinct = read_change_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["change_id"])
+    count = lambda batch: batch.groupBy("Name", "changed_at").agg(F.count(F.lit(1)).alias("n"))
+    return _add_batches(distinct, count, table_dir, checkpoint_dir, available_now)
+
+
+def read_sessions(spark: SparkSession, table_dir: str, pause_seconds: int = 3600) -> DataFrame:
+    """Each name's changes so far in editing sessions, which end before a pause longer than
+    ``pause_seconds``.
+
+    Sessions are found when they are read, so a late change may still join two into one. A name's
+    changes are never gathered: each learns the moment before it and the start of its session from
+    ordered scans over range slices.
+    """
+    moments = read_parts(spark, table_dir, SESSION_EVENTS_SCHEMA).groupBy("Name", "changed_at").agg(F.sum("n").alias("n"))
+    moments = prior_max_within_key(moments, ["Name"], ["changed_at"], F.col("changed_at"), out="before")
+    pause = F.unix_micros("changed_at") - F.unix_micros("before")
+    begins = F.col("before").isNull() | (pause > pause_seconds * 1_000_000)
+    moments = moments.withColumn("begins", F.when(begins, F.col("changed_at")))
+    moments = prior_max_within_key(moments, ["Name"], ["changed_at"], F.col("begins"), out="begun")
+    sessions = moments.groupBy("Name", F.coalesce("begins", "begun").alias("session_start"))
+    return sessions.agg(F.max("changed_at").alias("session_end"), F.sum("n").alias("n_changes"))
 
 
 __all__ = [
@@ -224,5 +184,7 @@ __all__ = [
     "read_hourly_counts",
     "read_latest_table",
     "read_roster_table",
+    "read_sessions",
+    "sessions_stream",
     "upsert_stream",
 ]

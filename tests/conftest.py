@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-WORKLOAD_TABLES = ["roster", "roster_changes", "csv_lines", "episodes"]
+WORKLOAD_TABLES = ["roster", "roster_changes", "csv_lines", "episodes", "lineitem", "orders", "customer", "nation", "region"]
 
 
 @pytest.fixture(scope="session")

@@ -22,7 +22,7 @@ from recordflow.streaming import changes as streams
 
 
 def test_changes_of_any_lateness_count_once(spark, tmp_path):
-    """A change 40 days late, a redelivered copy, restarts between batches, and a compaction."""
+    """A change 40 days late, a redelivered copy, and restarts between batches."""
     start = dt.datetime(2025, 6, 1, 12, tzinfo=dt.timezone.utc)
 
     def change(i: int, days: int) -> tuple:
@@ -34,7 +34,7 @@ def test_changes_of_any_lateness_count_once(spark, tmp_path):
     for batch in ([change(1, 0), change(2, 50)], [change(3, 10), change(1, 0)], [change(4, 0), change(3, 10)]):
         rows = [tuple(dict(zip(columns, r))[f.name] for f in CHANGE_SCHEMA.fields) for r in batch]
         spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        streams.hourly_counts_stream(spark, source, str(tmp_path / "t"), str(tmp_path / "c"), compact_every=2)
+        streams.hourly_counts_stream(spark, source, str(tmp_path / "t"), str(tmp_path / "c"))
     got = {r["window_start"].astimezone(dt.timezone.utc): r["n"] for r in streams.read_hourly_counts(spark, str(tmp_path / "t")).collect()}
     assert got == {start: 2, start + dt.timedelta(days=10): 1, start + dt.timedelta(days=50): 1}
 

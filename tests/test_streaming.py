@@ -6,11 +6,10 @@ import datetime as dt
 
 import pytest
 
-
 from recordflow.schema import CHANGE_SCHEMA, RAW_ROSTER_SCHEMA
+from recordflow.sources.parts import read_newest, read_parts, write_part
 from recordflow.streaming import changes as streams
 from recordflow.streaming import files as file_streams
-from recordflow.streaming.table import VersionedTable
 
 T0 = dt.datetime(2025, 3, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -54,16 +53,13 @@ def test_dedup_stream_across_runs(spark, tmp_path):
     assert ids == [1, 2, 3, 4, 5, 6, 7]
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 8])
-def test_upsert_and_latest_streams(spark, tmp_path, compact_every):
+def test_upsert_and_latest_streams(spark, tmp_path):
     src = str(tmp_path / "in")
     base = spark.createDataFrame(BASE, RAW_ROSTER_SCHEMA)
     for i in range(3):
         _arrive(spark, src, i)
-        streams.upsert_stream(
-            spark, base, src, str(tmp_path / "roster"), str(tmp_path / "ck1"), max_files_per_trigger=1, compact_every=compact_every
-        )
-        streams.latest_stream(spark, src, str(tmp_path / "latest"), str(tmp_path / "ck2"), compact_every=compact_every)
+        streams.upsert_stream(spark, base, src, str(tmp_path / "roster"), str(tmp_path / "ck1"), max_files_per_trigger=1)
+        streams.latest_stream(spark, src, str(tmp_path / "latest"), str(tmp_path / "ck2"))
     rows = sorted((tuple(r) for r in streams.read_roster_table(spark, str(tmp_path / "roster")).collect()), key=repr)
     assert rows == sorted(
         [
@@ -78,40 +74,49 @@ def test_upsert_and_latest_streams(spark, tmp_path, compact_every):
     assert latest == {"Omni": 3, "Thul": 4, "Newbie": 6}
 
 
-@pytest.mark.parametrize("compact_every", [2, 8])
-def test_hourly_counts_count_late_changes_once(spark, tmp_path, compact_every):
+def test_hourly_counts_count_late_changes_once(spark, tmp_path):
     src = str(tmp_path / "in")
     for i in range(3):
         _arrive(spark, src, i)
-        streams.hourly_counts_stream(
-            spark, src, str(tmp_path / "t"), str(tmp_path / "ck"), max_files_per_trigger=1, compact_every=compact_every
-        )
+        streams.hourly_counts_stream(spark, src, str(tmp_path / "t"), str(tmp_path / "ck"), max_files_per_trigger=1)
     got = {(r["window_start"].astimezone(dt.timezone.utc), r["op"]): r["n"] for r in streams.read_hourly_counts(spark, str(tmp_path / "t")).collect()}
     expected = {(at(h), "upsert"): 1 for h in (0, 1, 5, 2, 7, 3)}
     expected[(at(6), "delete")] = 1
     assert got == expected
 
 
-def test_merge_on_read_table_replay_and_compaction(spark, tmp_path):
-    from recordflow.streaming.logtable import MergeOnReadTable
-
-    def keep_all(state, pending):
-        return pending if state is None else state.unionByName(pending)
-
-    table = MergeOnReadTable(spark, str(tmp_path / "m"), "id long", keep_all, compact_every=2)
-    for epoch in range(5):
-        table.append(spark.range(epoch * 10, epoch * 10 + 3), epoch)
-    table.append(spark.range(100, 200), 3)  # a replayed epoch is not appended again
-    assert table.states.current_version() == 4
-    assert sorted(r["id"] for r in table.read().collect()) == [e * 10 + i for e in range(5) for i in range(3)]
-
-
-def test_versioned_table_replay_is_idempotent(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    assert table.read() is None
-    assert table.commit(spark.range(3), 0)
-    assert not table.commit(spark.range(10), 0)
-    assert table.read().count() == 3
+@pytest.mark.parametrize("stop", ["before", "after"])
+def test_a_run_stopped_while_it_writes_resumes(spark, tmp_path, monkeypatch, stop):
+    """The second run stops in the middle of its write, or after it but before its progress is saved."""
+    src, table, ck = (str(tmp_path / name) for name in ("in", "t", "ck"))
+    _arrive(spark, src, 0)
+    streams.hourly_counts_stream(spark, src, table, ck)
+    _arrive(spark, src, 1)
+
+    def stopped(df, folder, number, **how):
+        write_part(df, folder, number, **how)
+        if stop == "before":
+            (tmp_path / "t" / f"{number:012d}-0" / "_SUCCESS").unlink()
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "write_part", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            streams.hourly_counts_stream(spark, src, table, ck)
+    streams.hourly_counts_stream(spark, src, table, ck)
+    _arrive(spark, src, 2)  # one of its changes was delivered before
+    streams.hourly_counts_stream(spark, src, table, ck)
+    assert sum(r["n"] for r in streams.read_hourly_counts(spark, table).collect()) == 7
+
+
+def test_parts_written_again_count_once(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert read_newest(spark, table) is None and read_parts(spark, table, "id long").count() == 0
+    for number in (0, 1, 1, 2):
+        write_part(spark.range(number * 10, number * 10 + 3), table, number)
+    assert sorted(r["id"] for r in read_parts(spark, table, "id long").collect()) == [0, 1, 2, 10, 11, 12, 20, 21, 22]
+    write_part(spark.range(5), table)
+    assert read_newest(spark, table).count() == 5
 
 
 def test_file_stream_ingest_loads_each_file_once(spark, tmp_path):
