@@ -128,11 +128,15 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sets = stored(docs.select("doc_id", F.length("text").alias("n_chars"), spots(F.col("text")).alias("spots")), "fingerprints")
     links = next_in_order(sets).join(sets.select("doc_id", (F.col("n_chars") / 3).cast("int").alias("third")), "doc_id")
-    following = sets.select(F.col("doc_id").alias("next_id"), F.col("spots").alias("next_spots"))
-    beginning = F.substring(F.col("text"), F.lit(1), F.col("third")).alias("beginning")
-    links = links.join(docs.withColumnRenamed("doc_id", "next_id"), "next_id").select("doc_id", "next_id", "third", beginning).join(following, "next_id")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.col("n_chars") - F.col("third")), F.col("beginning"))
-    rows = docs.join(links, "doc_id").join(sets, "doc_id").select("doc_id", "n_chars", "spots", "next_spots", edited.alias("edited"))
+    # Texts and fingerprints take part twice under the same names, so Spark deals them out only once.
+    own, following = (docs.alias("text").join(sets.alias("set"), F.col("text.doc_id") == F.col("set.doc_id")) for _ in range(2))
+    following = links.join(following, F.col("next_id") == F.col("text.doc_id")).select(
+        links.doc_id, "third", F.substring(F.col("text.text"), F.lit(1), F.col("third")).alias("beginning"), F.col("set.spots").alias("next_spots")
+    )
+    edited = F.concat(F.substring(F.col("text.text"), F.lit(1), F.col("n_chars") - F.col("third")), F.col("beginning"))
+    rows = own.join(following.alias("next"), F.col("text.doc_id") == F.col("next.doc_id")).select(
+        "text.doc_id", "n_chars", "set.spots", "next_spots", edited.alias("edited")
+    )
     rows = rows.select("*", spots(F.col("edited")).alias("edited_spots"))
     written = lambda c: F.array_join(F.col(c).cast("array<string>"), " ")
     return rows.select(

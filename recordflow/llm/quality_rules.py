@@ -1,9 +1,10 @@
 """Quality rules: plain counts over a text, and its perplexity under a model of the whole corpus.
 
 The model is an interpolated modified Kneser-Ney model over the bytes of UTF-8 text, one for all
-languages. Every occurrence of an n-gram is judged by all the others, so that one which occurs
-nowhere else falls back to shorter ones. The model is a table with a row for each n-gram, as large as
-the corpus makes it; texts are scored in parts, each joined with the n-grams that it holds. A text is
+languages. An n-gram counts as often as different bytes precede it, so copies of a text or passage add
+nothing and cannot vouch for each other. Each of these is judged by all the others, so that an n-gram
+which occurs nowhere else falls back to shorter ones. The model is a table with a row for each n-gram, as
+large as the corpus makes it; texts are scored in parts, each joined with the n-grams that it holds. A text is
 rejected when its perplexity leaves the band of its language: too low for boilerplate and mechanical
 repetition, too high for garbled text.
 """
@@ -11,6 +12,7 @@ repetition, too high for garbled text.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 from recordflow.llm.text import Texts, Words, hash_spans, mix, sequence_hashes, slices
 from recordflow.storage import stored
 
+#: Bytes of an n-gram in the model, with the one before it.
 ORDER = 5
 #: Text bytes that are scored together.
 PART_BYTES = 32 << 20
@@ -68,15 +71,14 @@ def count_grams(df: DataFrame, text: str = "text") -> DataFrame:
 def ngram_costs(counts: DataFrame) -> DataFrame:
     """What each n-gram's last byte costs after the others: ``gram``, ``cost``, from ``count_grams``.
 
-    The cost is the negative logarithm of the probability by all other occurrences.
+    The n-grams of the result are a byte shorter, and count as often as different bytes precede them. The
+    cost is the negative logarithm of the probability by all others of these.
     """
-    level = counts
-    grams = level.select(F.lit(ORDER).alias("order"), "gram", "n")
+    level, levels = counts, []
     for k in range(ORDER - 1, 0, -1):
-        # A shorter n-gram counts as often as different bytes precede it.
         level = level.groupBy(F.col("gram").bitwiseAND(_mask(k)).alias("gram")).agg(F.count("*").alias("n"))
-        grams = grams.union(level.select(F.lit(k).alias("order"), "gram", "n"))
-    grams = stored(grams, "ngram_orders")
+        levels.append(level.select(F.lit(k).alias("order"), "gram", "n"))
+    grams = stored(reduce(DataFrame.union, levels), "ngram_orders")
 
     discount = fewer = F.lit(0.0)
     for order, *seen in grams.groupBy("order").agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).collect():
@@ -90,7 +92,7 @@ def ngram_costs(counts: DataFrame) -> DataFrame:
     grams = stored(grams.withColumns({"total": F.sum("n").over(context), "spare": F.sum("discount").over(context)}), "ngram_discounts")
 
     lower = None
-    for k in range(1, ORDER + 1):
+    for k in range(1, ORDER):
         level = grams.filter(F.col("order") == k).withColumn("suffix", F.col("gram").bitwiseAND(_mask(k - 1)))
         level = level.withColumns({"below": F.lit(1 / 256), "below_others": F.lit(1 / 256)}) if k == 1 else level.join(lower, "suffix")
         p = (F.col("n") - F.col("discount") + F.col("spare") * F.col("below")) / F.col("total")
@@ -163,7 +165,7 @@ def score_texts(df: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_
     kept = source.columns[:-2]
 
     def distinct(part: pa.Table) -> pa.Table:
-        codes = [np.unique(grams(texts)) for _, texts in slices(part.to_batches(), "__text")]
+        codes = [np.unique(grams(texts) & _mask(ORDER - 1)) for _, texts in slices(part.to_batches(), "__text")]
         codes = np.unique(np.concatenate(codes))
         return pa.table({"part": np.full(len(codes), part["__part"][0].as_py()), "gram": codes})
 
@@ -180,7 +182,7 @@ def score_texts(df: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_
         out = []
         for rows, texts in slices(part.to_batches(), "__text"):
             made = text_counts(texts)
-            total = _per_text(cost[np.searchsorted(codes, grams(texts))], texts.offsets)
+            total = _per_text(cost[np.searchsorted(codes, grams(texts) & _mask(ORDER - 1))], texts.offsets)
             sizes = {"byte_entropy": np.diff(texts.offsets), "word_entropy": made["n_words"]}
             values = [pa.array(made[c].astype(np.int64)) for c in COUNTS]
             values += [pa.array(total / np.maximum(n, 1), mask=made["n_words"] == 0) for n in sizes.values()]
