@@ -2,7 +2,8 @@
 
 Texts with the same n-gram set are one from the start. The others are candidates when they share a
 rare n-gram out of a sample of each set; such samples are small, and n-grams that many texts share
-never bring texts together by themselves. Each group of candidates then stores its sets in a prefix
+hardly bring texts together. Where they do, as with a long template that many texts fill in, the texts of
+such a large group are told apart once more by the rarest n-grams of their whole sets. Each group of candidates then stores its sets in a prefix
 tree, ordered by frequency, and all sets of the group traverse it at once: overlaps of shared
 prefixes are counted once, and subtrees are left as soon as the remaining lengths rule out a link.
 """
@@ -67,20 +68,21 @@ def sure_overlap(percent: int, sample: int = SAMPLE, risk: float = 1e-12) -> int
     return sample
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int, sampled: bool = True) -> DataFrame:
     """Links between sets that may be similar: ``doc`` and the smallest document met on a shared key.
 
     A prefix filter over the samples: with elements in one order for all, rare ones first, two lists
-    that share at least c elements share one outside the last c - 1 of each list.
+    that share at least c elements share one outside the last c - 1 of each list. The samples are the
+    whole sets if not ``sampled``.
     """
     keys = sets.select("doc", F.explode("sample").alias("key"))
     frequency = keys.groupBy("key").agg(F.count("*").alias("frequency")).filter("frequency > 1")
     frequency = stored(frequency, "join_frequencies")
     n = F.col("n_shingles")
-    listed = F.least(n, F.lit(SAMPLE))
+    listed = F.least(n, F.lit(SAMPLE)) if sampled else n
     # Sets whose partners are all sampled whole overlap by the threshold itself.
     whole = F.ceil(n * percent / 100)
-    overlap = F.when(n <= SAMPLE * percent // 100, whole).otherwise(sure_overlap(percent))
+    overlap = F.when(n <= SAMPLE * percent // 100, whole).otherwise(sure_overlap(percent)) if sampled else whole
     # Kept apart from the keys, of which there are many for each document.
     least = stored(sets.groupBy("doc").agg(F.min(F.least(overlap, listed)).alias("least")), "join_overlaps")
     order = Window.partitionBy("doc").orderBy(F.desc("frequency"), F.desc("key"))
@@ -169,20 +171,52 @@ def marked_slots(ids: DataFrame) -> np.ndarray:
     return table
 
 
-def _verified(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within groups of candidates (``doc``, ``group``, ``blocks``)."""
-    wanted = docs.sparkSession.sparkContext.broadcast(marked_slots(groups.select("doc")))
+def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The n-gram sets of texts whose ids are marked: ``doc``, and ``grams`` as packed hashes. A few
+    others, marked by chance, are among them."""
+    wanted = docs.sparkSession.sparkContext.broadcast(marked_slots(ids))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = batch.column("slot").to_numpy()
-            # Most texts have no candidates and go no further; the join drops those marked by chance.
+            # Most texts have no candidates and go no further.
             batch = batch.filter(pa.array((wanted.value[slot >> 6] >> (slot & 63) & 1).astype(bool)))
             for rows, texts in slices([batch], "text"):
                 sets = pa.array([s.tobytes() for s in ngram_sets(texts, size)], pa.binary())
                 yield pa.RecordBatch.from_arrays([rows.column("doc"), sets], names=["doc", "grams"])
 
-    sets = docs.select("doc", "text", _slot("doc").alias("slot")).mapInArrow(grams, "doc bigint, grams binary").join(groups, "doc")
+    return docs.select("doc", "text", _slot("doc").alias("slot")).mapInArrow(grams, "doc bigint, grams binary")
+
+
+def _groups(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Groups of connected candidates: ``doc``, ``group`` and the ``blocks`` that its sets fill."""
+    grouped = connected_components(links).select(F.col("node").alias("doc"), F.col("component").alias("group"))
+    grouped = stored(grouped.join(sets.select("doc", "n_shingles").dropDuplicates(["doc"]), "doc"), "join_groups")
+    blocks = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    return stored(grouped.join(blocks, "group").select("doc", "group", "blocks"), "join_blocks")
+
+
+def _told_apart(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """``groups`` with those of several blocks formed anew, from the whole sets of their texts."""
+    large = groups.filter("blocks > 1").select("doc")
+    if large.isEmpty():
+        return groups
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(g, np.int64) for g in batch.column("grams").to_pylist()]
+            sizes = [len(s) for s in sets]
+            sample = ragged(np.concatenate([np.zeros(0, np.int64), *sets]), np.cumsum([0, *sizes]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sizes, pa.int64()), sample], names=["doc", "n_shingles", "sample"])
+
+    sets = _whole_sets(docs, large, size).join(large, "doc", "left_semi").mapInArrow(unpacked, "doc bigint, n_shingles bigint, sample array<bigint>")
+    sets = stored(sets, "join_whole_sets")
+    return groups.filter("blocks = 1").union(_groups(_candidates(sets, percent, sampled=False), sets))
+
+
+def _verified(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within groups of candidates (``doc``, ``group``, ``blocks``)."""
+    sets = _whole_sets(docs, groups.select("doc"), size).join(groups, "doc")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     pairs = (
         sets.withColumn("own", own)
@@ -225,10 +259,7 @@ def near_duplicates(df: DataFrame, row_id: str = "doc_id", text: str = "text", s
     first = stored(first, "join_representatives")
     distinct = stored(filled.join(first.select(F.col("first").alias("doc")), "doc", "left_semi"), "join_distinct")
 
-    grouped = connected_components(_candidates(distinct, percent)).select(F.col("node").alias("doc"), F.col("component").alias("group"))
-    grouped = stored(grouped.join(distinct.select("doc", "n_shingles").dropDuplicates(["doc"]), "doc"), "join_groups")
-    blocks = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    grouped = stored(grouped.join(blocks, "group").select("doc", "group", "blocks"), "join_blocks")
+    grouped = _told_apart(docs, _groups(_candidates(distinct, percent), distinct), size, percent)
     links = stored(_verified(docs, grouped, size, percent), "join_links")
     components = connected_components(links)
 

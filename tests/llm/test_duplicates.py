@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from recordflow.llm import ngram_join
 from recordflow.llm.components import connected_components, local_roots
 from recordflow.llm.ngram_join import group_links, near_duplicates, sure_overlap
 from recordflow.llm.substring_dedup import remove_repeats
@@ -88,6 +89,23 @@ def test_near_duplicates_of_all_kinds(spark, docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+@pytest.mark.parametrize("own", [60, 14])
+def test_texts_of_one_template(spark, monkeypatch, own):
+    """Texts that fill in a template, which with 14 words of their own makes them near-duplicates."""
+    monkeypatch.setattr("recordflow.llm.ngram_join.BLOCK", 3000)
+    met = []
+    compare = ngram_join._verified
+    monkeypatch.setattr(ngram_join, "_verified", lambda docs, groups, *how: met.append(groups) or compare(docs, groups, *how))
+    frame = passage(1, 120)
+    texts = [(i, " ".join(frame[:80] + passage(100 + i, own) + frame[80:])) for i in range(400)]
+    sets = {i: shingles(t) for i, t in texts}
+    expected = classes(sets, [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])])
+    got = near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected and len(set(expected.values())) == (400 if own == 60 else 1)
+    # Without any links, no text is left to be compared with others.
+    assert met[0].count() == (0 if own == 60 else 400)
+
+
 def test_group_links_connect_what_is_similar():
     random = np.random.default_rng(3)
     base = random.choice(5000, 100, replace=False)
