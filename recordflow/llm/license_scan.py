@@ -98,16 +98,16 @@ def _bigrams(texts: Texts) -> tuple[Words, np.ndarray]:
     return words, np.append(sequence_hashes(words.hashes(), 2), np.uint64(0))[: len(words)]
 
 
-def _best_of_overlapping(found: list[dict]) -> list[dict]:
-    """Matches that overlap no better one, each licence once. Words in common count for a match, others against it."""
-    kept: dict[str, dict] = {}
-    taken: list[tuple[int, int]] = []
+def _apart(found: list[dict], taken: list[tuple[int, int]]) -> list[dict]:
+    """Matches that overlap no better one; their stretches are added to ``taken``. Words in common count
+    for a match, others against it."""
+    kept = []
     for m in sorted(found, key=lambda m: (-(2 * m["dice"] - 1) * m["n_words"], m["license"])):
         start, end = m["first_word"], m["first_word"] + m["n_words"]
         if all(end <= a or b <= start for a, b in taken):
             taken.append((start, end))
-            kept.setdefault(m["license"], m)
-    return sorted(kept.values(), key=lambda m: (-m["dice"], -m["n_words"], m["license"]))
+            kept.append(m)
+    return kept
 
 
 class LicenseMatcher:
@@ -134,34 +134,52 @@ class LicenseMatcher:
         for i in np.unique(owner):
             own = hits[np.searchsorted(owner, i) : np.searchsorted(owner, i, side="right")]
             first, total = words.bounds[i], words.counts[i] - 1
-            found, which = [], np.searchsorted(self.known, grams[own])
-            for name, bigrams, length, holds in zip(self.names, self.sets, self.lengths, self.holds):
-                # Equal stretches share this many bigrams at least; so must the text as a whole.
-                least = self.min_dice * (len(bigrams) + 1) / (2 - self.min_dice) - 1
-                if len(own) < least:
-                    continue
-                near = own[holds[which]]
-                if len(near) < max(least, 1):
-                    continue
-                # The fullest stretch that starts at a shared bigram.
-                inside = np.searchsorted(near, near + length) - np.arange(len(near))
-                best, after = None, 0
-                for start in near[inside >= max(least, 1)]:
-                    if start < after:
-                        continue
-                    part = np.unique(grams[start : min(start + length, first + total)])
-                    shared, size = len(np.intersect1d(part, bigrams, assume_unique=True)), len(part) + len(bigrams)
-                    dice, goal = 2 * shared / size, best["dice"] if best else self.min_dice
-                    if dice >= self.min_dice and (best is None or dice > goal):
-                        best = {"license": name, "dice": dice, "first_word": int(start - first), "n_words": int(min(length, total + first - start) + 1)}
-                        goal = dice
-                    # Each word further on adds one shared bigram at most and drops one other.
-                    after = start + (goal * size - 2 * shared) / (2 + goal)
-                if best:
-                    found.append(best)
-            out[i] = _best_of_overlapping(found)
+            which = np.searchsorted(self.known, grams[own])
+            kept, taken, open_ = [], [], range(len(self.names))
+            # A template whose best stretch lies in a better match may have another one elsewhere.
+            while open_:
+                best = {t: m for t in open_ if (m := self._best(t, own, which, grams, first, total, taken))}
+                won = _apart(list(best.values()), taken)
+                kept += won
+                open_ = [t for t, m in best.items() if m not in won]
+            once = {m["license"]: m for m in reversed(kept)}
+            out[i] = sorted(once.values(), key=lambda m: (-m["dice"], -m["n_words"], m["license"]))
         return out
 
+    def _best(
+        self, t: int, own: np.ndarray, which: np.ndarray, grams: np.ndarray, first: int, total: int, taken: list[tuple[int, int]]
+    ) -> dict | None:
+        """The stretch of a text that is most like template ``t``, among those outside ``taken``.
+
+        ``own`` are the places of known bigrams, ``which`` says which they are; the text has ``total``
+        bigrams from ``first`` on."""
+        bigrams, length = self.sets[t], self.lengths[t]
+        # Equal stretches share this many bigrams at least; so must the text as a whole.
+        least = max(self.min_dice * (len(bigrams) + 1) / (2 - self.min_dice) - 1, 1)
+        if len(own) < least:
+            return None
+        near = own[self.holds[t][which]]
+        if len(near) < least:
+            return None
+        # Full stretches that start at a shared bigram.
+        starts = near[np.searchsorted(near, near + length) - np.arange(len(near)) >= least]
+        for a, b in taken:
+            starts = starts[(starts - first + length + 1 <= a) | (starts - first >= b)]
+        best, after = None, 0
+        for start in starts:
+            if start < after:
+                continue
+            part = np.unique(grams[start : min(start + length, first + total)])
+            shared, size = len(np.intersect1d(part, bigrams, assume_unique=True)), len(part) + len(bigrams)
+            dice, goal = 2 * shared / size, best["dice"] if best else self.min_dice
+            if dice >= self.min_dice and (best is None or dice > goal):
+                n_words = int(min(length, total + first - start) + 1)
+                best = {"license": self.names[t], "dice": dice, "first_word": int(start - first), "n_words": n_words}
+                goal = dice
+            # Each word further on adds one shared bigram at most and drops one other.
+            after = start + (goal * size - 2 * shared) / (2 + goal)
+        return best
+
 
 def scan_licenses(
     df: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, min_dice: float = MIN_DICE, text: str = "text", carry: Sequence[str] = ("doc_id",)

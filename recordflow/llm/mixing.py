@@ -100,8 +100,8 @@ def mix_sources(
 
     # The cut-off key of each source: sums over key ranges find the range, prefix sums inside it the
     # last document. Keys are exponential with the source's mean rate, so the ranges are even.
-    same = F.col("source").eqNullSafe(F.col("s"))
-    limits = targets.select(F.col("source").alias("s"), "rate", "rest")
+    same = F.col("source").eqNullSafe(F.col("__s"))
+    limits = targets.select(F.col("source").alias("__s"), "rate", "rest")
     spread = F.floor(_BUCKETS * (1 - F.exp(-F.col("key") * F.col("rate"))))
     ranged = rows.join(limits, same).select("source", "key", "size", "rest", spread.alias("part"))
     sums = ranged.groupBy("source", "part").agg(F.sum("size").alias("inside"), F.max("rest").alias("rest"), F.max("key").alias("last"))
@@ -109,7 +109,7 @@ def mix_sources(
     sums = stored(sums.withColumn("before", F.coalesce(F.sum("inside").over(earlier), F.lit(0))), "mix_ranges")
     whole = sums.filter(F.col("before") + F.col("inside") <= F.col("rest")).select("source", F.col("last").alias("key"))
     edge = sums.filter((F.col("before") < F.col("rest")) & (F.col("before") + F.col("inside") > F.col("rest")))
-    edge = edge.select(F.col("source").alias("s"), F.col("part").alias("p"), "before")
+    edge = edge.select(F.col("source").alias("__s"), F.col("part").alias("p"), "before")
     in_order = Window.partitionBy("source").orderBy("key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     partial = (
         ranged.join(edge, same & (F.col("part") == F.col("p")))
@@ -118,14 +118,14 @@ def mix_sources(
         .select("source", "key")
     )
     cuts = whole.unionByName(partial).groupBy("source").agg(F.max("key").alias("cut"))
-    cuts = targets.join(cuts.withColumnRenamed("source", "s"), same, "left").select(
-        F.col("source").alias("s"), "source_size", "target", F.col("epochs").alias("__epochs"), F.coalesce("cut", F.lit(-1.0)).alias("__cut")
+    cuts = targets.join(cuts.withColumnRenamed("source", "__s"), same, "left").select(
+        F.col("source").alias("__s"), "source_size", "target", F.col("epochs").alias("__epochs"), F.coalesce("cut", F.lit(-1.0)).alias("__cut")
     )
     # Written first, so that Spark knows its size when it plans the join with the documents.
     cuts = stored(cuts, "mix_cuts")
     copies = F.col("__epochs") + (F.col("__key") <= F.col("__cut")).cast("long")
     return (
-        measured.join(cuts, F.col("__source").eqNullSafe(F.col("s")))
+        measured.join(cuts, F.col("__source").eqNullSafe(F.col("__s")))
         .withColumn("copies", F.least(copies, F.lit(max_epochs)))
         .select(*[F.col(f"`{c}`") for c in carry], F.col("__size").alias("size"), "source_size", "target", "copies", (F.col("copies") * F.col("__size")).alias("taken"))
     )

@@ -63,7 +63,7 @@ def _seeds(docs: DataFrame, window: int) -> DataFrame:
             )
 
     doc = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", "version", "text").mapInArrow(run, f"seed bigint, around bigint, doc {doc}, version smallint, place int")
+    return docs.select("doc", "version", "text").mapInArrow(run, f"seed bigint, around bigint, doc {doc}, version bigint, place int")
 
 
 def _open_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -89,7 +89,7 @@ def _open_windows(docs: DataFrame, window: int) -> DataFrame:
             )
 
     doc = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(run, f"seed bigint, words bigint, doc {doc}, version smallint, start int")
+    return docs.mapInArrow(run, f"seed bigint, words bigint, doc {doc}, version bigint, start int")
 
 
 def _listed(column: pa.Array, words: Words) -> np.ndarray:
@@ -161,7 +161,7 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", wi
     new = ["n_words", "n_removed", "kept_text"]
     carry = [c for c in (df.columns if carry is None else carry) if c not in new]
     # The version tells apart different texts under one id.
-    version = F.pmod(F.xxhash64(F.col(f"`{text}`").cast("string")), F.lit(1 << 15)).cast("smallint")
+    version = F.xxhash64(F.col(f"`{text}`").cast("string"))
     keyed = df.select(F.col(f"`{row_id}`").alias("doc"), version.alias("version"), F.col(f"`{text}`").cast("string").alias("text"))
     found = repeated_windows(keyed.filter("doc IS NOT NULL"), window)
     docs = df.select(

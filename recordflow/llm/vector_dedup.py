@@ -140,7 +140,9 @@ def near_vectors(
     Vectors link when their cosine, in double precision, is ``min_cosine`` or more; ``n_links`` counts
     the other vectors linked directly, ``component_id`` is the smallest id reachable, and the vector of
     that id is ``kept``. Null and zero vectors and those with null or non-finite components link with
-    nothing; vectors of different lengths do not link. Ids are integers.
+    nothing; vectors of different lengths do not link. Ids are integers; rows without one link with
+    nothing, belong to no component and are not kept. Rows that share an id get the most links and the smallest
+    component that any of them has.
 
     The index holds every vector. Pivots come from at most ``PIVOT_SAMPLE`` vectors, those whose digest
     is smallest. Links never fall below the threshold; a pair can be missed when its vectors have fewer
@@ -166,10 +168,11 @@ def near_vectors(
     components = connected_components(found.select("vec", "root")).select(F.col("node").alias("vec"), "component")
     classes = distinct.select("vec", "same", "copies").join(counts, "vec", "left").join(components, "vec", "left")
     classes = classes.select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec").alias("component_id"))
-    own = vectors.select("vec", "same").join(stored(classes, "vector_classes"), "same").drop("same")
+    own = vectors.select("vec", "same").join(stored(classes, "vector_classes"), "same")
+    own = own.groupBy("vec").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     rows = df.select(F.col(f"`{row_id}`").cast("long").alias("vec")).join(own, "vec", "left")
     component = F.coalesce("component_id", "vec")
-    return rows.select(F.col("vec").alias(row_id), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec")).alias("kept"))
+    return rows.select(F.col("vec").alias(row_id), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec"), F.lit(False)).alias("kept"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

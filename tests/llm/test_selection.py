@@ -15,6 +15,8 @@ from recordflow.llm.mixing import mix_sources, source_targets
 from recordflow.llm.quality_model import score_quality
 from recordflow.llm.quality_rules import quality_verdicts
 from recordflow.llm.sharding import assign_shards, write_shards
+from recordflow.llm.substring_dedup import remove_repeats
+from recordflow.llm.vector_dedup import near_vectors
 from tests.conftest import DATA_DIR
 from tests.llm.conftest import passage, prose
 
@@ -123,6 +125,23 @@ def test_similar_licences_are_told_apart(spark):
     assert all(len(got[i]) == 1 for i in range(len(forms)))
 
 
+def test_a_licence_beside_a_similar_better_one(spark):
+    """An edited notice, and further on an exact one of a licence with nearly the same words."""
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    text = notice.format("").replace("redistribute", "share") + "\n" + prose(4, 60) + "\n" + notice.format("Affero ")
+    (row,) = scan_licenses(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert {(x["license"], x["first_word"] > 50) for x in row.licenses} == {("GPL-3.0", False), ("AGPL-3.0", True)}
+
+
+def test_one_table_with_clashing_names(spark):
+    """Names that operators use inside, several texts under one id, and rows without one."""
+    rows = [(i % 7 if i % 9 else None, prose(i % 40, 90), "en", "a", 1, 2, 3, 4, [float(i % 5), 1.0]) for i in range(900)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, s int, p int, part int, version int, embedding array<double>")
+    assert mix_sources(df).count() == quality_verdicts(df, carry=df.columns).count() == remove_repeats(df).count() == len(rows)
+    vectors = near_vectors(df, row_id="doc_id").collect()
+    assert len(vectors) == len(rows) and all(r.kept is False for r in vectors if r.doc_id is None)
+
+
 def targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     """Shares by weight; whatever exceeds three times a source is shared again among the others."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
