@@ -26,7 +26,7 @@ from recordflow.storage import stored
 #: Bytes of an n-gram in the model, with the one before it.
 ORDER = 5
 #: Text bytes that are scored together.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 #: Texts that quartiles need to be stable.
 BAND_TEXTS = 100
 _SYMBOLS = np.zeros(256, bool)
