@@ -3,7 +3,7 @@
 Joins are declared and left to Catalyst: a side whose size Spark knows to be small (a literal
 lookup, a fixed-size guide read from a file with statistics) is broadcast by the planner, and AQE
 converts a sort-merge join to a broadcast one when a side turns out small at run time, and splits
-skewed partitions. ``broadcast=True`` is only for a side whose size the caller can bound.
+skewed partitions.
 """
 
 from __future__ import annotations
@@ -26,22 +26,14 @@ def _key_not_null(df: DataFrame, key: str = "key"):
     return F.col(key).isNotNull()
 
 
-def join_keyed(left: DataFrame, right: DataFrame, broadcast: bool = False) -> DataFrame:
+def join_keyed(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two ``key``/``value`` collections: one ``key, left, right`` row per matching pair."""
     lhs = left.filter(_key_not_null(left)).select("key", F.col("value").alias("left"))
     rhs = right.filter(_key_not_null(right)).select("key", F.col("value").alias("right"))
-    if broadcast:
-        rhs = F.broadcast(rhs)
     return lhs.join(rhs, "key", "inner")
 
 
-def join_fields(
-    left: DataFrame,
-    right: DataFrame,
-    left_on: list[str],
-    right_on: list[str],
-    broadcast: bool = False,
-) -> DataFrame:
+def join_fields(left: DataFrame, right: DataFrame, left_on: list[str], right_on: list[str]) -> DataFrame:
     """Inner join on ``left_on[i] == right_on[i]``; all left columns, then all right columns.
 
     Names are matched to their own side. Nulls never match.
@@ -49,7 +41,7 @@ def join_fields(
     if len(left_on) != len(right_on) or not left_on:
         raise ValueError("join fields must pair up")
     lhs = left.alias("l")
-    rhs = (F.broadcast(right) if broadcast else right).alias("r")
+    rhs = right.alias("r")
     cond = None
     for lname, rname in zip(left_on, right_on):
         eq = F.col("l." + _q(lname)) == F.col("r." + _q(rname))

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.strings import join_delimited
 from recordflow.plans.changes import DEDUP_SQL, LATEST_SQL, MERGE_SQL, apply_changes, roster_as_of_sql
 from recordflow.plans.tables import read_table
 from recordflow.schema import RAW_ROSTER_COLUMNS
@@ -80,7 +81,7 @@ def roster_snapshot_diff(spark: SparkSession, data_dir: str, first: dt.datetime
     # One of the two states has a single record, so comparing row by row compares the sets.
     differs = [F.max(~F.col(f"first.{c}").eqNullSafe(F.col(f"second.{c}"))).alias(f"_{c}") for c in _VALUES]
     named = rows.groupBy("Name").agg(F.max(F.col("first").isNotNull()).alias("before"), F.max(F.col("second").isNotNull()).alias("after"), *differs)
-    fields = F.concat_ws(",", *[F.when(F.col(f"_{c}"), F.lit(c)) for c in _VALUES])
+    fields = join_delimited(F.array_compact(F.array(*[F.when(F.col(f"_{c}"), F.lit(c)) for c in _VALUES])))
     both = F.col("before") & F.col("after")
     status = F.when(both, "changed").when(F.col("after"), "added").otherwise("removed")
     named = named.filter(F.col("before") | F.col("after")).select("Name", status.alias("status"), F.when(both, fields).alias("changed_fields"))

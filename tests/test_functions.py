@@ -14,6 +14,7 @@ from recordflow.functions import (
     csv_has_unclosed_quote,
     equals_ignore_case,
     is_int32_text,
+    join_delimited,
     normalize_key,
     parse_int,
     split_delimited,
@@ -101,3 +102,9 @@ def test_csv_fields_match_python_csv(spark):
 
 def test_unclosed_quote(spark):
     assert _eval(spark, ['a,"b', 'a,"b"', 'a,""""', '"'], csv_has_unclosed_quote) == [True, False, False, True]
+
+
+def test_values_are_joined_and_quoted(spark):
+    df = spark.createDataFrame([(["a", None, 'say "hi"', ""],), ([],), (None,)], "v array<string>")
+    rows = df.select(join_delimited("v"), join_delimited("v", ";", null_text="-"), join_delimited("v", quote_char='"')).collect()
+    assert [tuple(r) for r in rows] == [('a,,say "hi",', 'a;-;say "hi";', '"a","","say ""hi""",""'), ("", "", ""), (None, None, None)]
