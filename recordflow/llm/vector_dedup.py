@@ -47,6 +47,11 @@ def _unit(packed: list[bytes], kind: str) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def pivots_for(vectors: int) -> int:
+    """How many pivots an index of so many vectors has."""
+    return min(math.ceil(PIVOTS_PER_ROOT * math.sqrt(vectors)), PIVOT_SAMPLE // 4)
+
+
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Unit vectors far from each other: each is the one least similar to those before it."""
     chosen, nearest = [0], np.full(len(sample), -np.inf)
@@ -77,7 +82,7 @@ def _packed(df: DataFrame, row_id: str, vector: str, kind: str) -> DataFrame:
     return source.mapInArrow(run, "vec bigint, same binary, packed binary")
 
 
-def _listed(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int, kind: str) -> DataFrame:
+def inverted_lists(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int, kind: str) -> DataFrame:
     """The inverted lists: one row for each vector and near pivot, with all its near pivots in order."""
     key = f"pivots {hashlib.sha256(b''.join(p.tobytes() for p in pivots.values())).hexdigest()}"
     content = vectors.sparkSession.sparkContext.broadcast(pivots)
@@ -185,10 +190,10 @@ def near_vectors(df: DataFrame, row_id: str = "vec_id", vector: str = "embedding
     distinct = vectors.groupBy("same").agg(F.min("vec").alias("vec"), F.count("*").alias("copies"))
     distinct = stored(distinct.join(vectors.select("vec", "packed").dropDuplicates(["vec"]), "vec"), "vectors_distinct")
     total = distinct.count()
-    wanted = min(math.ceil(PIVOTS_PER_ROOT * math.sqrt(total)), PIVOT_SAMPLE // 4)
+    wanted = pivots_for(total)
     sample = [r.packed for r in distinct.orderBy("same").limit(4 * wanted).select("packed").collect()]
     by_size = {size: [p for p in sample if len(p) == size] for size in {len(p) for p in sample}}
-    lists = _listed(distinct, {size: choose_pivots(_unit(own, kind), wanted) for size, own in by_size.items()}, nearest, kind)
+    lists = inverted_lists(distinct, {size: choose_pivots(_unit(own, kind), wanted) for size, own in by_size.items()}, nearest, kind)
     usual = 2 * nearest * total // max(wanted, 1)
     block = max(BLOCK, min(usual, BLOCK_BYTES // max(by_size, default=1)))
     lengths = lists.groupBy("size", "pivot").agg(F.count("*").alias("length")).filter("length > 1")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from recordflow.llm import ngram_join
 from recordflow.llm.components import connected_components, local_roots
 from recordflow.llm.ngram_join import group_links, near_duplicates, sure_overlap
 from recordflow.llm.substring_dedup import remove_repeats
-from recordflow.llm.vector_dedup import near_vectors
+from recordflow.llm.vector_dedup import NEAREST, choose_pivots, inverted_lists, near_vectors, pivots_for
 from tests.llm.conftest import passage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -159,6 +160,18 @@ def test_near_vectors_against_brute_force(spark, vectors):
     assert all(got[i].component_id == i and got[i].kept for i in range(len(vectors) - 6, len(vectors)))
 
 
+def test_vectors_meet_about_as_many_others_in_larger_tables(spark):
+    random, met = np.random.default_rng(4), []
+    for total in (1000, 4000):
+        rows = random.normal(size=(total, 16)).astype(np.float32)
+        unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        df = spark.createDataFrame([(i, 1, r.tobytes()) for i, r in enumerate(rows)], "vec bigint, copies bigint, packed binary")
+        lists = inverted_lists(df, {rows[0].nbytes: choose_pivots(unit, pivots_for(total))}, NEAREST, "f4").select("pivot", "near").collect()
+        lengths = Counter((r.pivot, second) for r in lists for second in np.frombuffer(r.near, np.int16).tolist() if second > r.pivot)
+        met.append(sum(n * n for n in lengths.values()) / total)
+    assert met[1] < 1.5 * met[0]
+
+
 def test_empty_tables(spark, no_docs):
     assert remove_repeats(no_docs).count() == near_duplicates(no_docs).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
