@@ -17,10 +17,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.components import connected_components, local_roots
+from recordflow.llm.marks import is_marked, marked_slots, slot_of
 from recordflow.llm.text import Texts, Words, map_texts, mix, ragged, sequence_hashes, slices
 from recordflow.storage import stored
 
@@ -31,7 +32,6 @@ SAMPLE = 64
 #: Set elements in one block of a group; larger groups are compared block by block.
 BLOCK = 1 << 16
 _MATRIX = 1 << 25
-_SLOT_BITS = 26
 
 
 def ngram_sets(texts: Texts, size: int = NGRAM) -> list[np.ndarray]:
@@ -154,23 +154,6 @@ def group_links(docs: np.ndarray, sets: list[np.ndarray], left: np.ndarray, righ
     return local_roots(a, b)
 
 
-def _slot(column: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(column), 64 - _SLOT_BITS)
-
-
-def marked_slots(ids: DataFrame) -> np.ndarray:
-    """A table of bits, 64 to a number, in which the slots of the given ids are set.
-
-    Its size is fixed: the driver gets 16 MB at most, and each task 8 MB, however many ids there are.
-    """
-    slot = _slot(ids.columns[0])
-    bit = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
-    words = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(1 << (_SLOT_BITS - 6), np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
-
-
 def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The n-gram sets of texts whose ids are marked: ``doc``, and ``grams`` as packed hashes. A few
     others, marked by chance, are among them."""
@@ -178,14 +161,13 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = batch.column("slot").to_numpy()
             # Most texts have no candidates and go no further.
-            batch = batch.filter(pa.array((wanted.value[slot >> 6] >> (slot & 63) & 1).astype(bool)))
+            batch = batch.filter(pa.array(is_marked(wanted.value, batch.column("slot").to_numpy())))
             for rows, texts in slices([batch], "text"):
                 sets = pa.array([s.tobytes() for s in ngram_sets(texts, size)], pa.binary())
                 yield pa.RecordBatch.from_arrays([rows.column("doc"), sets], names=["doc", "grams"])
 
-    return docs.select("doc", "text", _slot("doc").alias("slot")).mapInArrow(grams, "doc bigint, grams binary")
+    return docs.select("doc", "text", slot_of("doc").alias("slot")).mapInArrow(grams, "doc bigint, grams binary")
 
 
 def _groups(links: DataFrame, sets: DataFrame) -> DataFrame:

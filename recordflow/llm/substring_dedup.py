@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.llm.anchors import window_anchors
+from recordflow.llm.marks import may_match
 from recordflow.llm.text import Texts, Words, mix, sequence_hashes, slices
 from recordflow.storage import stored
 
@@ -124,7 +125,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         "dedup_places",
     )
     unsure = places.filter(F.size("places") > 0).select("doc", "version", "places")
-    windows = stored(_open_windows(docs.join(unsure, ["doc", "version"]).select("doc", "version", "text", "places"), window), "dedup_windows")
+    opened = docs.filter(may_match(unsure, "doc")).join(unsure, ["doc", "version"]).select("doc", "version", "text", "places")
+    windows = stored(_open_windows(opened, window), "dedup_windows")
     earliest = windows.groupBy("seed", "words").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     earliest = stored(earliest.select("seed", "words", "first"), "dedup_earliest")
     single = windows.join(earliest, ["seed", "words"]).filter("doc > first")
@@ -163,7 +165,7 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", wi
     # The version tells apart different texts under one id.
     version = F.xxhash64(F.col(f"`{text}`").cast("string"))
     keyed = df.select(F.col(f"`{row_id}`").alias("doc"), version.alias("version"), F.col(f"`{text}`").cast("string").alias("text"))
-    found = repeated_windows(keyed.filter("doc IS NOT NULL"), window)
+    found = stored(repeated_windows(keyed.filter("doc IS NOT NULL"), window), "dedup_found")
     docs = df.select(
         *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry)],
         F.col(f"`{text}`").cast("string").alias("text"), F.col(f"`{row_id}`").alias("doc"), version.alias("version"),
@@ -192,7 +194,11 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", wi
                 names=[*own, *new],
             )
 
-    joined = docs.join(found, ["doc", "version"], "left").select(*own, "text", "anchors", "starts")
+    # Documents without repeats are not shuffled.
+    repeats = may_match(found, "doc")
+    joined = docs.filter(repeats).join(found, ["doc", "version"], "left").select(*own, "text", "anchors", "starts")
+    others = docs.filter(~repeats).select(*own, "text", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in ("anchors", "starts")])
+    joined = joined.union(others)
     added = StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string")
     result = joined.mapInArrow(run, StructType([docs.schema[c] for c in own] + added.fields))
     return result.select(*[F.col(o).alias(c) for o, c in zip(own, carry)], *new)

@@ -11,6 +11,7 @@ import pytest
 
 from recordflow.llm import ngram_join
 from recordflow.llm.components import connected_components, local_roots
+from recordflow.llm.marks import may_match
 from recordflow.llm.ngram_join import group_links, near_duplicates, sure_overlap
 from recordflow.llm.substring_dedup import remove_repeats
 from recordflow.llm.vector_dedup import NEAREST, choose_pivots, inverted_lists, near_vectors, pivots_for
@@ -175,3 +176,12 @@ def test_vectors_meet_about_as_many_others_in_larger_tables(spark):
 def test_empty_tables(spark, no_docs):
     assert remove_repeats(no_docs).count() == near_duplicates(no_docs).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
+def test_marks_find_all_ids_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) AS doc", "id AS place")
+    wanted = rows.filter("place % 10 = 0 OR doc IS NULL").select("doc")
+    found = {r.place for r in rows.filter(may_match(wanted, "doc")).collect()}
+    asked = {7, *range(0, 20_000, 10)}
+    assert asked <= found and len(found - asked) < 20
+    assert rows.filter(may_match(wanted.limit(0), "doc")).count() == 0
