@@ -26,8 +26,9 @@ def _packed(docs: DataFrame, *columns: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality_verdicts(_packed(docs, "text", "lang"), carry=["document"])
-    return judged.filter("kept").select("document.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
+    judged = quality_verdicts(docs.select("text", "lang", others), carry=["text", "document"]).filter("kept")
+    return judged.select(*[F.col("text" if c == "text" else f"document.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from recordflow.llm.text import Texts, Words, hash_spans, mix, sequence_hashes, slices
 from recordflow.storage import stored
@@ -158,14 +158,17 @@ def score_texts(df: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_
     """
     counts = stored(count_grams(df, text), "ngram_counts")
     parts = (counts.agg(F.sum("n")).first()[0] or 0) // PART_BYTES + 1
-    columns = [F.col(f"`{c}`") for c in carry if c not in (*COUNTS, "byte_entropy", "word_entropy")]
-    source = df.select(*columns, F.col(f"`{text}`").cast("string").alias("__text"))
+    kept = [c for c in carry if c not in (*COUNTS, "byte_entropy", "word_entropy")]
+    source = df.select(*[F.col(f"`{c}`") for c in kept])
+    # A text that is carried along is held once.
+    own = text if text in kept and source.schema[text].dataType == StringType() else "__text"
+    if own not in kept:
+        source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias(own))
     hashed = [f"`{f.name}`" for f in source.schema if "map<" not in f.dataType.simpleString()]
     source = source.withColumn("__part", F.pmod(F.xxhash64(*hashed), F.lit(parts)))
-    kept = source.columns[:-2]
 
     def distinct(part: pa.Table) -> pa.Table:
-        codes = [np.unique(grams(texts) & _mask(ORDER - 1)) for _, texts in slices(part.to_batches(), "__text")]
+        codes = [np.unique(grams(texts) & _mask(ORDER - 1)) for _, texts in slices(part.to_batches(), own)]
         codes = np.unique(np.concatenate(codes))
         return pa.table({"part": np.full(len(codes), part["__part"][0].as_py()), "gram": codes})
 
@@ -180,7 +183,7 @@ def score_texts(df: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_
         order = np.argsort(codes)
         codes, cost = codes[order], cost[order].astype(float)
         out = []
-        for rows, texts in slices(part.to_batches(), "__text"):
+        for rows, texts in slices(part.to_batches(), own):
             made = text_counts(texts)
             total = _per_text(cost[np.searchsorted(codes, grams(texts) & _mask(ORDER - 1))], texts.offsets)
             sizes = {"byte_entropy": np.diff(texts.offsets), "word_entropy": made["n_words"]}
