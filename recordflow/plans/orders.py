@@ -11,6 +11,8 @@ from recordflow.storage import stored
 
 # Parts of one order that a task pairs with each other at once.
 PARTS_PER_BLOCK = 1000
+# Pairs that a task forms and counts, about.
+PAIRS_PER_TASK = 1_000_000
 
 
 def parts_together_sql(min_orders: int = 2) -> str:
@@ -31,15 +33,22 @@ def pairs_within(members: DataFrame, group: str, member: str, block: int = PARTS
     """How many groups hold both of two members: ``a``, ``b`` (the greater one) and ``n``.
 
     ``members`` has each member of a group once. A large group is cut into blocks of about ``block``
-    members, and every two blocks meet in a task of their own, so no task pairs a whole group.
+    members, and every two blocks meet in a task of their own, so no task pairs a whole group. The number
+    of tasks follows the number of pairs, so that more groups do not mean more memory for a task.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    n = F.count(F.lit(1))
+    pairs = members.groupBy(group).agg((n * (n - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0]
+    tasks = int(pairs or 0) // PAIRS_PER_TASK + 1
+    members = members.repartition(tasks, group)
+    sizes = members.groupBy(group).agg(F.ceil(n / block).alias("blocks"))
     cut = members.join(sizes, group).select(F.col(group).alias("g"), F.col(member).alias("m"), "blocks")
     cut = cut.withColumn("own", F.pmod(F.xxhash64("m"), F.col("blocks")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     left = cut.select("g", F.col("own").alias("i"), every.alias("j"), F.col("m").alias("a"))
     right = cut.select("g", every.alias("i"), F.col("own").alias("j"), F.col("m").alias("b"))
-    return left.join(right, ["g", "i", "j"]).filter("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    meeting = ["g", "i", "j"]
+    pairs = left.repartition(tasks, *meeting).join(right.repartition(tasks, *meeting), meeting).filter("a < b")
+    return pairs.select("a", "b").repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
 
 def parts_ordered_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
@@ -52,7 +61,8 @@ def parts_ordered_together(spark: SparkSession, data_dir: str, min_orders: int =
     contents = stored(contents, "order_contents")
     often = contents.groupBy("l_partkey").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
     often = stored(often, "frequent_parts")
-    pairs = pairs_within(contents.join(often, "l_partkey", "left_semi"), "l_orderkey", "l_partkey").filter(F.col("n") >= min_orders)
+    contents = stored(contents.join(often, "l_partkey", "left_semi"), "order_contents")
+    pairs = pairs_within(contents, "l_orderkey", "l_partkey").filter(F.col("n") >= min_orders)
     return (
         pairs.join(often.toDF("a", "n_orders_a"), "a")
         .join(often.toDF("b", "n_orders_b"), "b")

@@ -10,7 +10,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.plans import names, nightly, snapshots
+from recordflow.plans import names, nightly, orders, snapshots
 from recordflow.plans.changes import roster_change_merge
 from recordflow.plans.episodes import link_distances, writer_credits, writer_distances
 from recordflow.plans.feed_checks import profile_columns
@@ -171,6 +171,14 @@ def test_large_groups_are_paired_in_blocks(spark):
     assert {(r.a, r.b): r.n for r in got} == {(a, b): 1 + (b < 5) for a, b in itertools.combinations(range(60), 2)}
 
 
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(orders, "PAIRS_PER_TASK", 100)
+    rows = [(g, i) for g in range(40) for i in range(10)]
+    got = pairs_within(spark.createDataFrame(rows, "g long, m long"), "g", "m")
+    assert got.rdd.getNumPartitions() == 40 * 45 // 100 + 1
+    assert {(r.a, r.b): r.n for r in got.collect()} == {pair: 40 for pair in itertools.combinations(range(10), 2)}
+
+
 def test_profile_of_a_table_without_rows(spark):
     rows = profile_columns(spark.createDataFrame([], "a string, b int")).orderBy("column_name").collect()
     assert [tuple(r) for r in rows] == [("a", 0, 0, 0, 0, 0, 0), ("b", 0, 0, None, None, 0, 0)]
