@@ -43,30 +43,28 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, empty and padded texts (null for other types), distinct values,
     and the rows that hold the most frequent one.
 
-    All columns are profiled in one pass: every row gives one pair of column and value per column, and
-    pairs are counted before they are shuffled.
+    Every column is read and counted on its own, so a task holds values of one column only, and
+    numbers and moments as they are, not as text.
     """
-    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    # As text, moments an hour apart may look the same where clocks are set back.
-    value_of = lambda f: F.unix_micros(col(f.name)) if isinstance(f.dataType, T.TimestampType) else col(f.name)
-    values = [F.struct(F.lit(f.name).alias("column_name"), value_of(f).cast("string").alias("value")) for f in df.schema.fields]
-    pairs = F.explode(F.array(*values))
-    counted = df.select(pairs.alias("pair")).groupBy("pair.column_name", "pair.value").agg(F.count(F.lit(1)).alias("n"))
+    return reduce(DataFrame.unionByName, [_profile_column(df, f) for f in df.schema.fields])
+
+
+def _profile_column(df: DataFrame, field: T.StructField) -> DataFrame:
+    is_text = isinstance(field.dataType, T.StringType)
+    compact = isinstance(field.dataType, (T.IntegralType, T.TimestampType, T.StringType))
+    counted = df.select((col(field.name) if compact else col(field.name).cast("string")).alias("value"))
+    counted = counted.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
     value, n = F.col("value"), F.col("n")
-    is_text = F.col("column_name").isin(texts)
     rows = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
-    profile = counted.groupBy("column_name").agg(
-        F.sum(n).alias("n_rows"),
+    text_rows = lambda condition: rows(condition) if is_text else F.lit(None).cast("long")
+    return counted.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("n_rows"),
         rows(value.isNull()).alias("n_null"),
-        rows(value == "").alias("n_empty"),
-        rows(value != trim_white_space(value)).alias("n_padded"),
+        text_rows(value == "").alias("n_empty"),
+        text_rows(value != trim_white_space(value)).alias("n_padded"),
         F.count(value).alias("n_distinct"),
         F.coalesce(F.max(F.when(value.isNotNull(), n)), F.lit(0)).alias("n_top"),
-    )
-    # Columns of a table without rows are profiled too.
-    every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    profile = every.join(profile, "column_name", "left").fillna(0)
-    return profile.withColumns({c: F.when(is_text, F.col(c)) for c in ("n_empty", "n_padded")})
+    ).select(F.lit(field.name).alias("column_name"), "*")
 
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,6 +179,15 @@ def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
     assert {(r.a, r.b): r.n for r in got.collect()} == {pair: 40 for pair in itertools.combinations(range(10), 2)}
 
 
+def test_columns_are_profiled_one_by_one(spark):
+    """Values of different columns never meet in one task's table of counts, nor do numbers become text."""
+    rows = [("x", 1), ("x", 2), (" y", 2), ("", None), (None, 2)]
+    profile = profile_columns(spark.createDataFrame(rows, "a string, b int"))
+    assert [tuple(r) for r in profile.orderBy("column_name").collect()] == [("a", 5, 1, 1, 1, 3, 2), ("b", 5, 1, None, None, 2, 3)]
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "cast(b" not in plan
+
+
 def test_profile_of_a_table_without_rows(spark):
     rows = profile_columns(spark.createDataFrame([], "a string, b int")).orderBy("column_name").collect()
     assert [tuple(r) for r in rows] == [("a", 0, 0, 0, 0, 0, 0), ("b", 0, 0, None, None, 0, 0)]
