@@ -88,6 +88,10 @@ def character_master(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 # ---------------------------------------------------------------- names one slip apart
 
+# Texts whose shortened forms a task compares, about; few enough that they need not spill.
+TEXTS_PER_TASK = 50_000
+
+
 def shortened(batch: pd.DataFrame) -> pd.DataFrame:
     """Every text of ``name_key`` without each of its characters in turn: what is left (``rest``),
     the place of the character taken out (``at``, from 0) and the character (``letter``)."""
@@ -98,32 +102,35 @@ def shortened(batch: pd.DataFrame) -> pd.DataFrame:
 def one_slip_apart(keys: DataFrame) -> DataFrame:
     """Pairs of different texts of ``name_key`` that one typing slip turns into each other.
 
-    All slips are found through an index of the texts without one character each. Texts that differ
-    in one place are equal without it. A text with a character too many is another one without it;
-    and with the character put back one place later, two neighbours have changed places. Every row
-    that meets another in these joins is a pair of the result, so the work follows the number of
-    texts and of pairs, and a group never has more members than there are different characters.
+    All slips show where texts that are equal without one character each meet, and a text with those
+    that have one character more. Two texts without a character at the same place differ only there.
+    Two without the same character at neighbouring places have two neighbours swapped. So texts are
+    shuffled once, and a group never has more members than different characters at each place.
     """
     index = udx.udtf_flat_map(keys, shortened, "rest string, at int, letter string")
+    whole = keys.select(F.col("name_key").alias("rest"), F.lit(-1).alias("at"), F.lit("").alias("letter"))
+    tasks = keys.count() // TEXTS_PER_TASK + 1
+    members = F.array_sort(F.collect_set(F.struct("at", "letter")))
+    groups = index.union(whole).repartition(tasks, "rest").groupBy("rest").agg(members.alias("members")).filter(F.size("members") > 1)
+    groups = groups.select("*", F.explode("members").alias("member")).select("rest", "members", "member.*").filter("at >= 0")
 
     def with_letter(letter: Column, at: Column) -> Column:
         return F.concat(F.substring("rest", F.lit(1), at), letter, F.substring(F.col("rest"), at + 1, F.length("rest")))
 
-    at, letter = F.col("at"), F.col("letter")
-    ordered = F.array_sort(F.collect_set("letter"))
-    replaced = index.groupBy("rest", "at").agg(ordered.alias("letters")).filter(F.size("letters") > 1)
-    replaced = replaced.select("*", F.posexplode("letters").alias("i", "letter"))
-    replaced = replaced.select("rest", "at", "letter", F.explode(F.slice("letters", F.col("i") + 2, F.size("letters"))).alias("other"))
-    replaced = replaced.select(with_letter(letter, at).alias("a"), with_letter(F.col("other"), at).alias("b"), F.lit("replaced").alias("slip"))
+    def pair(other: Column, slip: str) -> Column:
+        return F.struct(other.alias("b"), F.lit(slip).alias("slip"))
 
+    at, letter = F.col("at"), F.col("letter")
     # In a run of equal characters each leaves the same text, so only the last one counts.
     follower = F.substring(F.col("rest"), at + 1, F.lit(1))
-    dropped = F.when(letter != follower, F.struct(F.col("rest").alias("b"), F.lit("dropped").alias("slip")))
-    # Of two texts with neighbours swapped, the one with the greater character first looks for the other.
-    swapped = F.when((letter > follower) & (follower != ""), F.struct(with_letter(letter, at + 1).alias("b"), F.lit("swapped").alias("slip")))
-    sought = index.select(with_letter(letter, at).alias("a"), F.inline(F.array_compact(F.array(dropped, swapped))))
-    found = sought.join(keys.select(F.col("name_key").alias("b")), "b").select("a", "b", "slip")
-    return replaced.union(found).select(F.least("a", "b").alias("name_key_a"), F.greatest("a", "b").alias("name_key_b"), "slip")
+    dropped = F.when((F.col("members")[0]["at"] == -1) & (letter != follower), pair(F.col("rest"), "dropped"))
+    # Texts with neighbours swapped meet without either of the two; the greater one counts.
+    behind = F.exists("members", lambda m: (m["at"] == at + 1) & (m["letter"] == letter))
+    swapped = F.when((follower != "") & (letter > follower) & behind, pair(with_letter(letter, at + 1), "swapped"))
+    greater = F.filter("members", lambda m: (m["at"] == at) & (m["letter"] > letter))
+    replaced = F.transform(greater, lambda m: pair(with_letter(m["letter"], at), "replaced"))
+    found = groups.select(with_letter(letter, at).alias("a"), F.inline(F.concat(F.array_compact(F.array(dropped, swapped)), replaced)))
+    return found.select(F.least("a", "b").alias("name_key_a"), F.greatest("a", "b").alias("name_key_b"), "slip")
 
 
 def near_duplicate_characters(spark: SparkSession, data_dir: str) -> DataFrame:

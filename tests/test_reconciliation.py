@@ -90,6 +90,12 @@ def test_names_one_slip_apart(spark):
     assert set(got) == expected and len(got) == len(expected)
 
 
+def test_slips_are_found_in_one_shuffle(spark):
+    found = names.one_slip_apart(spark.createDataFrame([("abc",), ("acb",)], "name_key string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_snapshot_laws(spark, sf001):
     first, second = snapshots.FIRST_MOMENT, snapshots.SECOND_MOMENT
     diff = lambda a, b: {tuple(r) for r in snapshots.roster_snapshot_diff(spark, sf001, a, b).collect()}
