@@ -11,7 +11,7 @@ prefixes are counted once, and subtrees are left as soon as the remaining length
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import comb
 
@@ -137,6 +137,8 @@ class PrefixTree:
 
 def group_links(docs: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all linked sets of a group, comparing those in ``left`` with those in ``right``."""
+    if not len(left) or not len(right):  # a few long texts may leave a block empty
+        return docs[:0], docs[:0]
     elements, which, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(elements), np.int64)
     rank[np.argsort(-count, kind="stable")] = np.arange(len(elements))
@@ -154,20 +156,20 @@ def group_links(docs: np.ndarray, sets: list[np.ndarray], left: np.ndarray, righ
     return local_roots(a, b)
 
 
-def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """The n-gram sets of texts whose ids are marked: ``doc``, and ``grams`` as packed hashes. A few
-    others, marked by chance, are among them."""
+def _of_marked(docs: DataFrame, ids: DataFrame, function: Callable[[Texts], dict[str, pa.Array]], schema: str) -> DataFrame:
+    """Columns computed from the texts whose ids are marked, beside their ``doc``. A few others, marked
+    by chance, are among them."""
     wanted = docs.sparkSession.sparkContext.broadcast(marked_slots(ids))
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Most texts have no candidates and go no further.
             batch = batch.filter(pa.array(is_marked(wanted.value, batch.column("slot").to_numpy())))
             for rows, texts in slices([batch], "text"):
-                sets = pa.array([s.tobytes() for s in ngram_sets(texts, size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([rows.column("doc"), sets], names=["doc", "grams"])
+                made = function(texts)
+                yield pa.RecordBatch.from_arrays([rows.column("doc"), *made.values()], names=["doc", *made])
 
-    return docs.select("doc", "text", slot_of("doc").alias("slot")).mapInArrow(grams, "doc bigint, grams binary")
+    return docs.select("doc", "text", slot_of("doc").alias("slot")).mapInArrow(run, f"doc bigint, {schema}")
 
 
 def _groups(links: DataFrame, sets: DataFrame) -> DataFrame:
@@ -184,21 +186,24 @@ def _told_apart(docs: DataFrame, groups: DataFrame, size: int, percent: int) ->
     if large.isEmpty():
         return groups
 
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.frombuffer(g, np.int64) for g in batch.column("grams").to_pylist()]
-            sizes = [len(s) for s in sets]
-            sample = ragged(np.concatenate([np.zeros(0, np.int64), *sets]), np.cumsum([0, *sizes]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sizes, pa.int64()), sample], names=["doc", "n_shingles", "sample"])
+    def listed(texts: Texts) -> dict[str, pa.Array]:
+        sets = ngram_sets(texts, size)
+        sizes = [len(s) for s in sets]
+        return {"n_shingles": pa.array(sizes, pa.int64()), "sample": ragged(np.concatenate(sets).view(np.int64), np.cumsum([0, *sizes]))}
 
-    sets = _whole_sets(docs, large, size).join(large, "doc", "left_semi").mapInArrow(unpacked, "doc bigint, n_shingles bigint, sample array<bigint>")
+    # Listed where the texts are read: a second Python step after the join could need a second worker in each task.
+    sets = _of_marked(docs, large, listed, "n_shingles bigint, sample array<bigint>").join(large, "doc", "left_semi")
     sets = stored(sets, "join_whole_sets")
     return groups.filter("blocks = 1").union(_groups(_candidates(sets, percent, sampled=False), sets))
 
 
 def _verified(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within groups of candidates (``doc``, ``group``, ``blocks``)."""
-    sets = _whole_sets(docs, groups.select("doc"), size).join(groups, "doc")
+
+    def packed(texts: Texts) -> dict[str, pa.Array]:
+        return {"grams": pa.array([s.tobytes() for s in ngram_sets(texts, size)], pa.binary())}
+
+    sets = _of_marked(docs, groups.select("doc"), packed, "grams binary").join(groups, "doc")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     pairs = (
         sets.withColumn("own", own)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.llm.anchors import window_anchors
-from recordflow.llm.marks import may_match
+from recordflow.llm.marks import is_marked, marked_slots, may_match, slot_of
 from recordflow.llm.text import Texts, Words, mix, sequence_hashes, slices
 from recordflow.storage import stored
 
@@ -125,7 +125,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         "dedup_places",
     )
     unsure = places.filter(F.size("places") > 0).select("doc", "version", "places")
-    opened = docs.filter(may_match(unsure, "doc")).join(unsure, ["doc", "version"]).select("doc", "version", "text", "places")
+    # Few rows are left to shuffle, and with a shuffle no task runs two Python steps at once.
+    opened = docs.filter(may_match(unsure, "doc")).join(unsure.hint("merge"), ["doc", "version"]).select("doc", "version", "text", "places")
     windows = stored(_open_windows(opened, window), "dedup_windows")
     earliest = windows.groupBy("seed", "words").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     earliest = stored(earliest.select("seed", "words", "first"), "dedup_earliest")
@@ -194,13 +195,18 @@ def remove_repeats(df: DataFrame, row_id: str = "doc_id", text: str = "text", wi
                 names=[*own, *new],
             )
 
-    # Documents without repeats are not shuffled.
-    repeats = may_match(found, "doc")
-    joined = docs.filter(repeats).join(found, ["doc", "version"], "left").select(*own, "text", "anchors", "starts")
-    others = docs.filter(~repeats).select(*own, "text", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in ("anchors", "starts")])
-    joined = joined.union(others)
-    added = StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string")
-    result = joined.mapInArrow(run, StructType([docs.schema[c] for c in own] + added.fields))
+    # Documents without repeats are not shuffled. They are told apart where they are read, and the few others
+    # are always shuffled to their repeats, so that no task runs two Python steps at once.
+    marked = df.sparkSession.sparkContext.broadcast(marked_slots(found))
+
+    def run_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return run(rows.filter(pa.array(~is_marked(marked.value, rows.column("slot").to_numpy()))) for rows, _ in slices(batches, "text"))
+
+    joined = docs.filter(may_match(found, "doc")).join(found.hint("merge"), ["doc", "version"], "left").select(*own, "text", "anchors", "starts")
+    nothing = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in ("anchors", "starts")]
+    others = docs.select(*own, "text", *nothing, slot_of("doc").alias("slot"))
+    fields = StructType([docs.schema[c] for c in own] + StructType.fromDDL("n_words bigint, n_removed bigint, kept_text string").fields)
+    result = joined.mapInArrow(run, fields).union(others.mapInArrow(run_others, fields))
     return result.select(*[F.col(o).alias(c) for o, c in zip(own, carry)], *new)
 
 

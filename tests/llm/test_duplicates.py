@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from recordflow.llm import ngram_join
+from recordflow.llm import ngram_join, substring_dedup
 from recordflow.llm.components import connected_components, local_roots
 from recordflow.llm.marks import may_match
 from recordflow.llm.ngram_join import group_links, near_duplicates, sure_overlap
@@ -108,6 +108,34 @@ def test_texts_of_one_template(spark, monkeypatch, own):
     assert met[0].count() == (0 if own == 60 else 400)
 
 
+def python_steps(df) -> int:
+    """The most Python steps that one task of a plan runs at once, each in a worker of its own."""
+    steps = {}
+    most = 0
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        steps[depth] = 0 if "Exchange" in line else steps.get(depth - 3, 0) + ("InArrow" in line or "EvalPython" in line)
+        most = max(most, steps[depth])
+    return most
+
+
+def test_tasks_need_one_python_worker(spark, monkeypatch):
+    """Workers stay with their executor, so a second one in each task would double their memory."""
+    written = {}
+    for module in (ngram_join, substring_dedup):
+        monkeypatch.setattr(module, "stored", lambda df, job, write=module.stored: written.setdefault(job, []).append(python_steps(df)) or write(df, job))
+    monkeypatch.setattr(ngram_join, "BLOCK", 300)
+    frame = passage(1, 120)
+    rows = [(i, " ".join(frame[:80] + passage(100 + i, 14) + frame[80:])) for i in range(40)]
+    # Read from files, as tables are, so that Spark may broadcast the small sides of joins.
+    texts = substring_dedup.stored(spark.createDataFrame(rows, "doc_id bigint, text string"), "texts")
+    assert {r.component_id for r in near_duplicates(texts).collect()} == {0}
+    cut = remove_repeats(texts)
+    assert {r.doc_id: r.n_removed for r in cut.collect()} == {i: 80 if i else 0 for i in range(40)}
+    assert {"join_whole_sets", "dedup_windows"} <= set(written)
+    assert python_steps(cut) == 1 and max(map(max, written.values())) == 1
+
+
 def test_group_links_connect_what_is_similar():
     random = np.random.default_rng(3)
     base = random.choice(5000, 100, replace=False)
